@@ -26,8 +26,9 @@ def _col(c: ColumnOrName) -> Column:
 
 def parse_number(c: ColumnOrName) -> Column:
     """Text read as a double after trimming spaces; anything else is null."""
-    s = F.trim(_col(c).cast("string"))
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    # regexp_extract yields "" for non-numbers and try_cast turns "" into null;
+    # the cell is referenced once, which keeps derived expressions small.
+    return F.regexp_extract(F.trim(_col(c).cast("string")), NUMBER_PATTERN, 0).try_cast("double")
 
 
 def trunc_int(c: ColumnOrName) -> Column:

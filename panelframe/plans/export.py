@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from panelframe.functions.expressions import composite_key, parse_number, row_max, trunc_int
 from panelframe.operators.reshape import explode_records, q
-from panelframe.session import output_dir, read_table, write_and_reload
+from panelframe.session import output_dir, read_table, tune_session, write_and_reload
 
 # Days kept by the study (days 4 and 5 are mostly empty and ignored).
 STUDY_DAYS = (0, 1, 2, 3)
@@ -362,6 +362,7 @@ def baseline_table(ingest: DataFrame, prune_below: int | None = None) -> DataFra
 
 
 def load_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
     return export_ingest(read_table(spark, data_dir, "study_export"))
 
 

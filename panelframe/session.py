@@ -66,3 +66,14 @@ def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None =
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def tune_session(spark: SparkSession) -> None:
+    """Session settings the wide row-level plans of this library need.
+
+    Constraint propagation (inferring extra filters from projections) grows
+    exponentially with chains of derived columns such as decoded cells ->
+    items -> totals -> scores, and can exhaust the driver's heap while the
+    plan is optimised.  It only adds optional filters, so it is switched off.
+    """
+    spark.conf.set("spark.sql.constraintPropagation.enabled", "false")
