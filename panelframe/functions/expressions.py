@@ -128,7 +128,7 @@ def replace_first(c: ColumnOrName, pattern: str, replacement: str) -> Column:
 def month_date(year: ColumnOrName, month: ColumnOrName) -> Column:
     """First day of the month; an invalid year or month gives null."""
     text = F.concat_ws("-", _col(year).cast("string"), _col(month).cast("string"), F.lit("1"))
-    return F.try_to_date(text, F.lit("y-M-d")) if hasattr(F, "try_to_date") else F.to_date(text, "y-M-d")
+    return F.try_to_date(text, "y-M-d")
 
 
 def percent_label(c: ColumnOrName, digits: int = 3) -> Column:
