@@ -437,3 +437,19 @@ def run_unscored_observations_head(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_positive_score_counts_by_intervention(spark: SparkSession, data_dir: str) -> DataFrame:
     return positive_score_counts(observations_with_signal(load_ordered(spark, data_dir)))
+
+
+def run_observations_with_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations with a positive score, exported as Arrow IPC files (one
+    per partition) and read back from them."""
+    from panelframe.sources.io import read_arrow, write_arrow
+
+    signal = observations_with_signal(load_ordered(spark, data_dir))
+    run, _ = write_arrow(signal, output_dir(spark, "arrow_exports", data_dir))
+    return read_arrow(spark, run, signal.schema)
+
+
+def run_intervention_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelframe.operators.models import fit_logistic
+
+    return fit_logistic(intervention_contrast(load_coded(spark, data_dir)), "interv", "med", "scale")
