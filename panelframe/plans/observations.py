@@ -91,9 +91,10 @@ def _measure_total(cols) -> Column:
     return row_sum([q(c) for c in cols], "zero")
 
 
-def observations_coded(workbook: DataFrame, horizon: int = 14) -> DataFrame:
-    """The longitudinal observation table of the time-coded cleaning."""
+def _coded_candidates(workbook: DataFrame, horizon: int, keep=()) -> DataFrame:
+    """Decoded, time-coded rows with signal, identifiers filled per file."""
     decoded = workbook.select(
+        *[c for c in keep if c != "source_file"],
         "source_file",
         "row_no",
         F.col("Pseudo").alias("pseudo_id"),
@@ -108,15 +109,37 @@ def observations_coded(workbook: DataFrame, horizon: int = 14) -> DataFrame:
     timed = timed.where(F.col("time_axis") <= horizon)
     capped = timed.withColumns({c: F.when(q(c) > 0, F.lit(1)).otherwise(q(c)) for c in PPMD_ITEMS})
     kept = capped.where(_measure_total(MEASURES) > 0)
-    distinct = kept.select("pseudo_id", "real_id", "day", "time", "time_axis", *MEASURES).distinct()
+    return kept.select(*keep, "pseudo_id", "real_id", "day", "time", "time_axis", *MEASURES)
+
+
+def _scored(rows: DataFrame, keep=()) -> DataFrame:
+    """Totals and weighted score, PPMD masked at the first time point, and
+    implausible rows (treated at score 0, or without any score) removed."""
     ppmd = row_sum([q(c) for c in PPMD_ITEMS], "skip")
-    scored = distinct.withColumns({"ppmd": ppmd, "kuss_sum": row_sum([q(c) for c in KUSS_ITEMS], "skip")})
+    scored = rows.withColumns({"ppmd": ppmd, "kuss_sum": row_sum([q(c) for c in KUSS_ITEMS], "skip")})
     weighted = row_sum([F.col("kuss"), F.col("faces"), trunc_int(F.col("ppmd") * 2 / 3)], "skip")
     scored = scored.withColumn("weighted_score", weighted)
     masked = scored.withColumn("ppmd", F.when(F.col("time_axis") == 1, F.lit(None).cast("int")).otherwise(F.col("ppmd")))
     treated_without_score = F.coalesce((F.col("weighted_score") == 0) & (F.col("interv") == 1), F.lit(False))
     unscored = F.col("kuss").isNull() & F.col("faces").isNull() & F.col("ppmd").isNull()
-    return masked.where(~treated_without_score & ~unscored).select(*CODED_COLUMNS)
+    return masked.where(~treated_without_score & ~unscored).select(*keep, *CODED_COLUMNS)
+
+
+def observations_coded(workbook: DataFrame, horizon: int = 14) -> DataFrame:
+    """The longitudinal observation table of the time-coded cleaning: rows
+    are decoded, kept if they carry any signal, identifiers are filled within
+    each file, the time code is decoded and capped at ``horizon``, items are
+    made 0/1, repeats are removed, then scores are added and implausible rows
+    dropped."""
+    return _scored(_coded_candidates(workbook, horizon).distinct())
+
+
+def coded_rows(workbook: DataFrame, horizon: int = 14, keep=()) -> DataFrame:
+    """``observations_coded`` before repeats are removed, with ``keep``
+    columns (such as ``source_file``) carried along.  Scoring and the row
+    filters are per-row, so ``coded_rows(w).distinct()`` over the coded
+    columns equals ``observations_coded(w)``."""
+    return _scored(_coded_candidates(workbook, horizon, keep), keep)
 
 
 # --------------------------------------------------------------------------
