@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -157,13 +158,18 @@ def relevance_scores(stats: DataFrame) -> DataFrame:
     return scored.select("target", "predictor", F.nullif(scaled, F.lit(1.0)).alias("score"))
 
 
-def relevance_matrix(df: DataFrame, features: Sequence[str], key: str, max_runs: int = 20, trees: int = 50, seed: int = 111) -> DataFrame:
+def relevance_matrix(
+    df: DataFrame, features: Sequence[str], key: str, max_runs: int = 20, trees: int = 50, seed: int = 111, parallel_targets: int = 4
+) -> DataFrame:
     """Boruta for every feature as target on complete cases, scored into a
     long (target, predictor, score) matrix; the diagonal is null."""
     features = list(features)
     complete = df.dropna(subset=features)
     p_value = min(1.0 / max(len(features) * max(df.count(), 1), 1), 0.01)
-    parts = [boruta(complete, t, features, key, max_runs=max_runs, p_value=p_value, trees=trees, seed=seed) for t in features]
+    complete = cut_lineage(complete)
+    # Targets are independent: submit their Spark jobs from a few threads.
+    with ThreadPoolExecutor(max_workers=min(parallel_targets, len(features))) as pool:
+        parts = list(pool.map(lambda t: boruta(complete, t, features, key, max_runs=max_runs, p_value=p_value, trees=trees, seed=seed), features))
     stats = parts[0]
     for part in parts[1:]:
         stats = stats.unionByName(part)
