@@ -43,7 +43,15 @@ ORDERED_COLUMNS = ["pseudo_id", "real_id", "time", *MEASURES, "ppmd"]
 def decode_cell(c: Column) -> Column:
     """A measure cell: blank is 0, ``N`` is missing, other text is read as a
     number and truncated toward zero, anything unreadable is missing."""
-    return F.when(c.isNull(), F.lit(0)).when(c == F.lit("N"), F.lit(None).cast("int")).otherwise(trunc_int(parse_number(c)))
+    # Nearly every cell is blank, N or one digit: those take cheap branches and
+    # only the rest go through the number pattern.
+    single_digit = (F.length(c) == 1) & (c >= F.lit("0")) & (c <= F.lit("9"))
+    return (
+        F.when(c.isNull(), F.lit(0))
+        .when(c == F.lit("N"), F.lit(None).cast("int"))
+        .when(single_digit, F.ascii(c) - F.lit(48))
+        .otherwise(trunc_int(parse_number(c)))
+    )
 
 
 # --------------------------------------------------------------------------
@@ -55,12 +63,14 @@ def workbook_ingest(sheets: DataFrame) -> DataFrame:
     """Rows of each workbook's newest delivery, each (source_file, row_no) once.
 
     Cell text passes through unchanged.  Rows equal in (source_file,
-    file_modified, row_no) are copies of one another, so removing repeated
-    loads needs only those keys.
+    file_modified, row_no) are copies of one another, so removing exact
+    repeats leaves each (source_file, row_no) once.
     """
     newest = F.max("file_modified").over(Window.partitionBy("source_file"))
     latest = sheets.withColumn("_newest", newest).where(F.col("file_modified") == F.col("_newest")).drop("_newest")
-    return latest.dropDuplicates(["source_file", "row_no"]).select(*[q(c) for c in sheets.columns])
+    # A full-row distinct is a hash aggregate; it reuses the source_file
+    # partitioning of the window, so it adds no shuffle.
+    return latest.select(*[q(c) for c in sheets.columns]).distinct()
 
 
 def invalid_cells(workbook: DataFrame, cols=MEASURES) -> DataFrame:
@@ -152,13 +162,16 @@ def ordered_decoded(workbook: DataFrame) -> DataFrame:
     KUSS reconciled with its items (the state before item repairs)."""
     non_empty = workbook.where(row_null_count([q(c) for c in ID_CELLS + MEASURES]) < len(ID_CELLS + MEASURES))
     identified = non_empty.where(F.col("Pseudo").isNotNull() & F.col("reaI_ID").isNotNull())
-    numbered = number_rows(identified, ["source_file"], ["row_no"], name="time")
-    decoded = numbered.select(
+    # Decode before numbering: the window then stops later filters from being
+    # pushed down into (and repeating) the text parsing of every cell.
+    decoded = identified.select(
+        "source_file",
+        "row_no",
         F.col("Pseudo").alias("pseudo_id"),
         F.col("reaI_ID").alias("real_id"),
-        "time",
         *[decode_cell(q(c)).alias(c) for c in MEASURES],
     )
+    decoded = number_rows(decoded, ["source_file"], ["row_no"], name="time").select("pseudo_id", "real_id", "time", *MEASURES)
     kuss = row_max(F.col("kuss"), row_sum([F.col(c) for c in KUSS_ITEMS], "propagate"))
     reconciled = decoded.withColumn("kuss", kuss)
     return reconciled.withColumns({c: F.when(F.col("kuss").isNotNull(), F.col(c)) for c in KUSS_ITEMS})
@@ -175,10 +188,13 @@ def observations_ordered(workbook: DataFrame) -> DataFrame:
     capped = ordered_capped(workbook)
     missing = row_null_count([F.col(c) for c in PPMD_ITEMS])
     partly = (missing >= 1) & (missing <= len(PPMD_ITEMS) - 1)
-    filled = capped.withColumns({c: F.when(partly & F.col(c).isNull(), F.lit(0)).otherwise(F.col(c)) for c in PPMD_ITEMS})
-    masked = filled.withColumns({c: F.when(F.col("time") == 1, F.lit(None).cast("int")).otherwise(F.col(c)) for c in PPMD_ITEMS})
-    with_total = masked.withColumn("ppmd", row_sum([F.col(c) for c in PPMD_ITEMS], "propagate"))
-    return with_total.select(*ORDERED_COLUMNS)
+    first = F.col("time") == 1
+    # Partly answered rows get 0 for their gaps; the first observation has no
+    # PPMD.  The strict total is then null exactly when the row is masked or
+    # wholly unanswered, so it is computed from the capped items directly.
+    items = {c: F.when(first, F.lit(None).cast("int")).when(partly, F.coalesce(F.col(c), F.lit(0))).otherwise(F.col(c)) for c in PPMD_ITEMS}
+    total = F.when(first | (missing == len(PPMD_ITEMS)), F.lit(None).cast("int")).otherwise(row_sum([F.col(c) for c in PPMD_ITEMS], "zero"))
+    return capped.select("pseudo_id", "real_id", "time", *[items[c].alias(c) for c in PPMD_ITEMS], *KUSS_ITEMS, "kuss", "faces", "interv", total.alias("ppmd"))
 
 
 def partly_missing_items(workbook: DataFrame) -> DataFrame:
@@ -218,10 +234,10 @@ def score_distribution(coded: DataFrame) -> DataFrame:
     restricted to time-axis points after the first and to values seen without
     an intervention."""
     rows = coded.where(F.col("interv").isin(0, 1))
-    kf = rows.select("interv", F.inline(F.array(*[F.struct(F.lit(s).alias("scale"), F.col(s).alias("value")) for s in ("kuss", "faces")])))
-    pp = rows.where(F.col("time_axis") > 1).select("interv", F.lit("ppmd").alias("scale"), F.col("ppmd").alias("value"))
+    ppmd_after_first = F.when(F.col("time_axis") > 1, F.col("ppmd"))
+    records = [F.struct(F.lit(s).alias("scale"), v.alias("value")) for s, v in (("kuss", F.col("kuss")), ("faces", F.col("faces")), ("ppmd", ppmd_after_first))]
     counts = (
-        kf.unionByName(pp)
+        rows.select("interv", F.inline(F.array(*records)))
         .where(F.col("value").isNotNull())
         .groupBy("scale", "value")
         .agg(F.count_if(F.col("interv") == 0).alias("n0"), F.count_if(F.col("interv") == 1).alias("n1"))
@@ -438,8 +454,13 @@ def run_observation_missing_percent(spark: SparkSession, data_dir: str) -> DataF
 
 
 def run_observation_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from panelframe.session import cut_lineage
+
     cols = ["time", *MEASURES, "ppmd"]
-    return numeric_profile(load_ordered(spark, data_dir), cols, bins=8)
+    # The profile scans its input twice (moments, then bins): materialise the
+    # observation table once instead of recomputing it from the workbooks.
+    ordered = cut_lineage(load_ordered(spark, data_dir).select(*cols))
+    return numeric_profile(ordered, cols, bins=8)
 
 
 def run_ppmd_item_value_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

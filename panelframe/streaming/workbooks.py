@@ -46,13 +46,14 @@ def _merge_batch(spark: SparkSession, rows_dir: str, obs_dir: str, columns: list
             merged_input = stored.unionByName(incoming)
         merged = workbook_ingest(merged_input.select(*columns)).withColumn("bucket", bucket_of(F.col("source_file")))
         merged = cut_lineage(merged)
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(rows_dir)
+        # One file per touched bucket: cluster by bucket before writing.
+        merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(rows_dir)
         observations = coded_rows_with_bucket(merged).withColumn("_marker", F.lit(False))
         # One marker row per touched bucket, so a bucket whose observations all
         # disappeared is still rewritten (readers skip marker rows).
         markers = spark.createDataFrame([(b, True) for b in buckets], "bucket int, _marker boolean")
         observations = observations.unionByName(markers, allowMissingColumns=True)
-        observations.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(obs_dir)
+        observations.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(obs_dir)
 
     return merge
 
