@@ -64,8 +64,24 @@ def flatten_cells(
     statistics per entity ``{v}_{stat}`` and per level
     ``{v}_{stat}_{prefix}{level}``; ``carry`` columns are kept as identifiers
     (their first value per entity)."""
-    stats = STRICT_STATS if strict else SKIP_NULL_STATS
     exprs = [F.first(q(c), ignorenulls=True).alias(c) for c in carry]
+    exprs += cell_feature_exprs(level, sublevel, values, levels, sublevels, strict, level_prefix)
+    return df.groupBy(q(entity)).agg(*exprs)
+
+
+def cell_feature_exprs(
+    level: str,
+    sublevel: str,
+    values: Sequence[str],
+    levels: Sequence,
+    sublevels: Sequence,
+    strict: bool = False,
+    level_prefix: str = "day",
+) -> list[Column]:
+    """The aggregate expressions of ``flatten_cells`` (cells, statistics per
+    entity and per level), for use inside a larger grouped aggregate."""
+    stats = STRICT_STATS if strict else SKIP_NULL_STATS
+    exprs = []
     for v in values:
         for lvl in levels:
             for sub in sublevels:
@@ -79,7 +95,7 @@ def flatten_cells(
             present = F.when(in_level, F.lit(1))
             for suffix, stat in stats.items():
                 exprs.append(_stat(stat, value, present).alias(f"{v}_{suffix}_{level_prefix}{lvl}"))
-    return df.groupBy(q(entity)).agg(*exprs)
+    return exprs
 
 
 def order_feature_columns(df: DataFrame, first: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:

@@ -205,18 +205,19 @@ def assigned_scale(df: DataFrame, days=STUDY_DAYS) -> Column:
     return F.when(kuss_levels > faces_levels, F.lit("KUSS")).otherwise(F.lit("FACES"))
 
 
-def slot_panel(ingest: DataFrame, with_day_measures: bool = False) -> DataFrame:
+def slot_panel(ingest: DataFrame, with_day_measures: bool = False, carry=()) -> DataFrame:
     """All per-slot measures: 12 rows per surgery, partitioned like ``ingest``.
 
     ``with_day_measures`` adds the slot's day-level measures (analgesics,
-    fluids, nausea) to every record, so per-day features need no join.
+    fluids, nausea) to every record, so per-day features need no join;
+    ``carry`` adds per-surgery columns (expressions over the export row).
     """
     records = slot_records(ingest)
     if with_day_measures:
         days = dict(zip(STUDY_DAYS, day_records(ingest)))
         slots = [day for day in STUDY_DAYS for _ in range(3)]
         records = [{**rec, **{k: v for k, v in days[day].items() if k != "day"}} for day, rec in zip(slots, records)]
-    return explode_records(ingest, ["ID", assigned_scale(ingest).alias("scale")], records)
+    return explode_records(ingest, ["ID", assigned_scale(ingest).alias("scale"), *carry], records)
 
 
 def dose_panel(ingest: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelframe.functions.expressions import row_max, trunc_int
 from panelframe.operators.aggregates import STRICT_STATS, STATISTICS
-from panelframe.operators.features import flatten_cells, flatten_levels, impute_mean, order_feature_columns, scale01
+from panelframe.operators.features import cell_feature_exprs, flatten_levels, impute_mean, order_feature_columns, scale01
 from panelframe.operators.reshape import q
 from panelframe.operators.windows import fill_down_up
 from panelframe.plans.export import (
@@ -117,7 +117,20 @@ def fluids_scaled(fluids: DataFrame) -> DataFrame:
     return scaled.select("ID", "day", "Trinkmenge", "Infusion", "TotalFluids")
 
 
-def entity_features(slots: DataFrame, days: DataFrame, baseline: DataFrame, imputed: bool = False) -> DataFrame:
+def _baseline_carry(ingest: DataFrame, imputed: bool) -> dict[str, Column]:
+    """Baseline attributes as ``NR_`` expressions over the export row; with
+    ``imputed`` a gap takes the column mean (a one-row summary)."""
+    from panelframe.plans.export import BASELINE_COLUMNS, _num
+
+    kept = {src: dst for src, dst in BASELINE_COLUMNS.items() if dst not in OUTCOME_SUMMARIES and src in ingest.columns}
+    values = {dst: trunc_int(_num(ingest, src)) for src, dst in kept.items()}
+    if imputed:
+        means = ingest.agg(*[F.avg(v).alias(f"_m{i}") for i, v in enumerate(values.values())]).first()
+        values = {dst: F.coalesce(v.cast("double"), F.lit(means[f"_m{i}"]).cast("double")) for i, (dst, v) in enumerate(values.items())}
+    return {"NR_" + BASELINE_RENAMES.get(dst, dst): trunc_int(v) for dst, v in values.items()}
+
+
+def entity_features(ingest: DataFrame, imputed: bool = False) -> DataFrame:
     """One wide feature row per surgery (with its scale): every slot cell,
     the five statistics per day and overall for each score and the opioid
     flag, the daily exposure flags with their statistics, and the baseline.
@@ -127,22 +140,46 @@ def entity_features(slots: DataFrame, days: DataFrame, baseline: DataFrame, impu
     exposures as 0 and fills the baseline with column means.  Values are
     truncated to integers.  No column is pruned: a data-dependent schema
     would not be stable across runs.
+
+    The whole row is one ``groupBy(ID)`` over the slot panel, which carries
+    its day's measures and the surgery's baseline: no joins, and no shuffle
+    beyond the export's deduplication (the panel keeps its ID partitioning).
     """
     values = ["kuss", "faces", "ppmd", "Dipi"]
-    panel = slots.withColumn("Dipi", _cap_positive(F.col("Dipi")))
+    carry = _baseline_carry(ingest, imputed)
+    nr_names = list(carry)
+    panel = slot_panel(ingest, with_day_measures=True, carry=[v.alias(n) for n, v in carry.items()]).withColumn("Dipi", _cap_positive(F.col("Dipi")))
     if imputed:
         panel = fill_down_up(panel, ["ID"], ["day", "time"], ["ppmd", "kuss", "faces"]).withColumn("Dipi", F.coalesce(F.col("Dipi"), F.lit(0)))
-    cells = flatten_cells(panel, "ID", "day", "time", values, list(STUDY_DAYS), [0, 1, 2], carry=["scale"], strict=not imputed, level_prefix="day_")
-    exposures = daily_exposures_from_panel(days)
+    flags = {
+        "Metamizol": _flag(F.col("Metamizol")),
+        "Ibuprofen": _flag(F.col("Ibuprofen")),
+        "Paracetamol": _flag(F.col("Paracetamol")),
+        "Infusion": _flag(F.col("Infusion")),
+        "PONV": row_max(_flag(F.col("Erbrechen")), _flag(F.col("Vomex"))),
+    }
     if imputed:
-        exposures = exposures.select("ID", "day", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in EXPOSURES])
-    flat_exp = flatten_levels(exposures, "ID", "day", EXPOSURES, list(STUDY_DAYS), "day", strict=not imputed)
-    base = baseline_features(baseline) if imputed else baseline_prefixed(baseline)
-    joined = cells.join(flat_exp, "ID", "left").join(base, "ID", "left")
-    typed = joined.select("ID", "scale", *[trunc_int(q(c)).alias(c) for c in joined.columns if c not in ("ID", "scale")])
+        flags = {k: F.coalesce(v, F.lit(0)) for k, v in flags.items()}
+    panel = panel.withColumns({f"_x_{k}": v for k, v in flags.items()})
+    exprs = [F.first("scale").alias("scale"), *[F.first(n).alias(n) for n in nr_names]]
+    exprs += cell_feature_exprs("day", "time", values, list(STUDY_DAYS), [0, 1, 2], strict=not imputed, level_prefix="day_")
+    day_row = F.col("time") == 0
+    stats = STRICT_STATS if not imputed else {"min": "min", "median": "median", "max": "max", "sum": "sum", "range": "range"}
+    for name in EXPOSURES:
+        v = F.when(day_row, F.col(f"_x_{name}"))
+        for d in STUDY_DAYS:
+            exprs.append(F.max(F.when(day_row & (F.col("day") == d), F.col(f"_x_{name}"))).alias(f"{name}_day{d}"))
+        for suffix, stat in stats.items():
+            exprs.append(STATISTICS[stat](v, F.when(day_row, F.lit(1))).alias(f"{name}_{suffix}"))
+    flat = panel.groupBy("ID").agg(*exprs)
+    typed = flat.select("ID", "scale", *[trunc_int(q(c)).alias(c) for c in flat.columns if c not in ("ID", "scale")])
     return order_feature_columns(typed, ["ID", "scale"], ["kuss", "faces", "ppmd", "Dipi", "Meta", "Para", "Ibu", "Infusion", "PONV", "NR_"])
 
 
+def _flag(c: Column) -> Column:
+    return F.when(c > 0, F.lit(1)).when(c <= 0, F.lit(0))
+
+
 # --------------------------------------------------------------------------
 # Job entry points over a data folder
 # --------------------------------------------------------------------------
@@ -175,11 +212,9 @@ def run_fluids_min_max_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    ingest = load_ingest(spark, data_dir)
-    return entity_features(slot_panel(ingest), day_panel(ingest), baseline_table(ingest), imputed=False)
+    return entity_features(load_ingest(spark, data_dir), imputed=False)
 
 
 def run_entity_features_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    ingest = load_ingest(spark, data_dir)
-    return entity_features(slot_panel(ingest), day_panel(ingest), baseline_table(ingest), imputed=True)
+    return entity_features(load_ingest(spark, data_dir), imputed=True)
 

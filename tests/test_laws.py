@@ -129,3 +129,22 @@ def test_header_map_decodes_slots_and_days(spark, small_dir):
     assert got["awr_novalgin_mg"] == (0, 0, 1, "metamizol_mg")
     assert got["novalgin_tag_1_mg"] == (1, None, 1, "metamizol_mg")
     assert "pseudonym" not in got and "novalgin_perioperativ_mg" not in got
+
+
+def test_entity_features_agree_with_daily_tables(spark, small_dir):
+    from panelframe.plans import export, features
+
+    ingest = export.load_ingest(spark, small_dir)
+    wide = features.entity_features(ingest, imputed=False)
+    daily = features.daily_features(export.slot_panel(ingest, with_day_measures=True))
+    exposures = export.daily_exposures_from_panel(export.day_panel(ingest))
+    assert wide.count() == ingest.count()
+    for d in (0, 1, 2, 3):
+        day = daily.where(F.col("day") == d).select("ID", *[F.col(f"kuss_{s}").alias(f"d_{s}") for s in ("min", "median", "max", "sum", "range")])
+        cols = ["ID"] + [F.col(f"kuss_{s}_day_{d}").alias(f"d_{s}") for s in ("min", "median", "max", "sum", "range")]
+        assert wide.select(*cols).exceptAll(day).count() == 0
+        exp_day = exposures.where(F.col("day") == d).select("ID", F.col("Metamizol").alias("m"), F.col("PONV").alias("p"))
+        assert wide.select("ID", F.col(f"Metamizol_day{d}").alias("m"), F.col(f"PONV_day{d}").alias("p")).exceptAll(exp_day).count() == 0
+    imputed = features.entity_features(ingest, imputed=True)
+    assert imputed.where(F.col("NR_Weight").isNull()).count() == 0
+    assert imputed.where(F.col("Metamizol_sum").isNull()).count() == 0
