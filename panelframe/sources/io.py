@@ -113,3 +113,20 @@ def read_arrow(spark: SparkSession, folder: str, schema) -> DataFrame:
 
     return paths.mapInArrow(read_files, schema)
 
+
+
+def read_wide_table(spark: SparkSession, path: str, fmt: str = "parquet", key_cols=(), key_name: str = "ID", drop_key_parts: bool = False, **options) -> DataFrame:
+    """A one-row-per-subject export: headers cleaned to snake_case, a
+    composite key (parts joined by ``::``, null printed as ``NA``) first,
+    its parts optionally dropped."""
+    from pyspark.sql import functions as F
+
+    from panelframe.functions.expressions import composite_key
+    from panelframe.operators.columns import clean_names
+
+    df = clean_names(spark.read.format(fmt).options(**options).load(path))
+    if not key_cols:
+        return df
+    parts = [F.date_format(F.col(c), "yyyy-MM-dd") if df.schema[c].dataType.simpleString() == "date" else F.col(c) for c in key_cols]
+    keyed = df.select(composite_key(parts).alias(key_name), *[F.col(f"`{c}`") for c in df.columns])
+    return keyed.drop(*key_cols) if drop_key_parts else keyed

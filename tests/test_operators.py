@@ -106,3 +106,14 @@ def test_reshape_round_trip_and_tagged_union(spark):
     assert sorted(back.collect()) == sorted(df.collect())
     tagged = bind_rows_tagged({"one": df.select("id"), "two": df.select("id", "x")}, "src")
     assert tagged.count() == 4 and tagged.columns == ["src", "id", "x"]
+
+
+def test_read_wide_table_builds_the_surgery_key(spark, small_dir):
+    import os
+
+    from panelframe.plans.export import load_ingest
+    from panelframe.sources.io import read_wide_table
+
+    wide = read_wide_table(spark, os.path.join(small_dir, "study_export.parquet"), key_cols=["pseudonym", "datum"])
+    assert wide.columns[0] == "ID"
+    assert wide.select("ID").distinct().count() == load_ingest(spark, small_dir).count()
