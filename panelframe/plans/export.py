@@ -205,29 +205,35 @@ def assigned_scale(df: DataFrame, days=STUDY_DAYS) -> Column:
     return F.when(kuss_levels > faces_levels, F.lit("KUSS")).otherwise(F.lit("FACES"))
 
 
-def slot_panel(ingest: DataFrame, with_day_measures: bool = False, carry=()) -> DataFrame:
+def slot_panel(ingest: DataFrame, with_day_measures: bool = False, carry=(), measures=None, with_scale: bool = True) -> DataFrame:
     """All per-slot measures: 12 rows per surgery, partitioned like ``ingest``.
 
     ``with_day_measures`` adds the slot's day-level measures (analgesics,
     fluids, nausea) to every record, so per-day features need no join;
     ``carry`` adds per-surgery columns (expressions over the export row).
+    ``measures`` restricts the records to the named measures, so the scan
+    reads only their export columns.
     """
     records = slot_records(ingest)
+    if measures is not None:
+        records = [{k: v for k, v in rec.items() if k in ("day", "time") or k in measures} for rec in records]
     if with_day_measures:
         days = dict(zip(STUDY_DAYS, day_records(ingest)))
         slots = [day for day in STUDY_DAYS for _ in range(3)]
         records = [{**rec, **{k: v for k, v in days[day].items() if k != "day"}} for day, rec in zip(slots, records)]
-    return explode_records(ingest, ["ID", assigned_scale(ingest).alias("scale"), *carry], records)
+    keep = ["ID", assigned_scale(ingest).alias("scale")] if with_scale else ["ID"]
+    return explode_records(ingest, [*keep, *carry], records)
 
 
 def dose_panel(ingest: DataFrame) -> DataFrame:
     """Weight-normalised first rescue-opioid dose (µg/kg) and repeat flag per slot."""
-    return slot_panel(ingest).select("ID", "day", "time", "Dipi", "Dipi_repeat")
+    return slot_panel(ingest, measures=("Dipi", "Dipi_repeat"), with_scale=False).select("ID", "day", "time", "Dipi", "Dipi_repeat")
 
 
 def score_panels(ingest: DataFrame) -> DataFrame:
     """Per-slot pain scores with the child's assigned scale and retest deltas."""
-    return slot_panel(ingest).select("ID", "day", "time", "scale", "kuss", "kuss_repeat", "faces", "faces_repeat", "ppmd")
+    measures = ("kuss", "kuss_repeat", "faces", "faces_repeat", "ppmd")
+    return slot_panel(ingest, measures=measures).select("ID", "day", "time", "scale", *measures)
 
 
 # --------------------------------------------------------------------------

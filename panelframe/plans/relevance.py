@@ -12,6 +12,7 @@ from panelframe.operators.forests import boruta, impute_forest, relevance_matrix
 from panelframe.operators.models import correlation_matrix, reduce_matrix
 from panelframe.plans.export import baseline_table, load_ingest
 from panelframe.plans.features import baseline_features
+from panelframe.session import cut_lineage
 
 # Share of features kept by the matrix reduction.
 REDUCTION_FRACTION = 0.5
@@ -35,11 +36,13 @@ def feature_names(table: DataFrame) -> list[str]:
 def correlation_reduction(table: DataFrame, frac: float = REDUCTION_FRACTION) -> DataFrame:
     """Squared-correlation matrix of the features, reduced to the features
     with the largest product of mean relevance as target and as predictor."""
-    return reduce_matrix(correlation_matrix(table, feature_names(table)), frac)
+    # The reduction runs several small jobs over the matrix: materialise it.
+    return reduce_matrix(cut_lineage(correlation_matrix(table, feature_names(table))), frac)
 
 
 def run_relevance_matrix_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation_reduction(feature_table(spark, data_dir))
+    # Several small jobs read the feature table: materialise it once.
+    return correlation_reduction(cut_lineage(feature_table(spark, data_dir)))
 
 
 def run_forest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
