@@ -121,7 +121,8 @@ def numeric_profile(df: DataFrame, cols: Sequence[str] | None = None, bins: int
         elif hi == lo:
             idx = F.when(x.isNotNull(), F.lit(0))
         else:
-            idx = F.least(F.floor((x - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)).cast("int"), F.lit(bins - 1))
+            # least() skips nulls, so a null value must not reach it.
+            idx = F.when(x.isNotNull(), F.least(F.floor((x - F.lit(lo)) * F.lit(float(bins)) / F.lit(hi - lo)).cast("int"), F.lit(bins - 1)))
         for b in range(bins):
             bin_exprs.append(F.count_if(idx == F.lit(b)).alias(f"_h{i}_{b}"))
     hist = df.agg(*bin_exprs)

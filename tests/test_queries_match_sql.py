@@ -47,6 +47,9 @@ CASES = [
     (materials.run_material_weighted_count, "material_weighted_count"),
     (materials.run_monthly_series, "monthly_series"),
     (relevance.run_relevance_matrix_reduction, "relevance_matrix_reduction"),
+    (observations.run_partly_missing_ppmd_rows, "partly_missing_ppmd_rows"),
+    (observations.run_ppmd_item_value_coverage, "ppmd_item_value_coverage"),
+    (observations.run_observation_numeric_profile, "observation_numeric_profile"),
 ]
 
 
