@@ -2,7 +2,7 @@
 
 Every function returns a ``Column`` and stays inside Spark's JVM expression
 engine, so whole-stage code generation covers it.  The null behaviour of each
-helper is part of its contract: several look alike (three kinds of row sum,
+helper is part of its definition: several look alike (three kinds of row sum,
 two kinds of extremes) but differ exactly in how missing values propagate.
 """
 
