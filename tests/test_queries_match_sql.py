@@ -74,3 +74,16 @@ def test_streams_end_like_the_batch_jobs(spark, small_dir):
         material_stream.run_material_reports_stream_dedup(spark, small_dir), small_dir, (STREAMING / "material_reports_stream_dedup.sql").read_text()
     )
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("job,name", CASES, ids=[c[1] for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, name):
+    """The same comparison on the copy of the tables with extra nulls,
+    repeated rows and repeated keys."""
+    import os
+
+    odd_dir = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd_dir):
+        pytest.skip("no odd-row tables")
+    problems = compare(job(spark, odd_dir), odd_dir, (PLANS / f"{name}.sql").read_text())
+    assert not problems, "\n".join(problems)
