@@ -1,9 +1,10 @@
 """Sources and sinks: named table sets, CSV with inferred types, and Arrow
 IPC files written one per partition.
 
-Writers are idempotent: a rerun replaces earlier (possibly partial) output.
-Arrow files are written under a task-attempt name and renamed into place, so
-a retried task never leaves a torn file behind.
+Parquet and CSV writers replace earlier (possibly partial) output, so a rerun
+after a stop is safe.  Arrow exports go to a new run folder each time; every
+file is written under a task-attempt name and renamed into place, so a
+retried task never leaves a torn file behind.
 """
 
 from __future__ import annotations
