@@ -66,11 +66,20 @@ def workbook_ingest(sheets: DataFrame) -> DataFrame:
     file_modified, row_no) are copies of one another, so removing exact
     repeats leaves each (source_file, row_no) once.
     """
-    newest = F.max("file_modified").over(Window.partitionBy("source_file"))
-    latest = sheets.withColumn("_newest", newest).where(F.col("file_modified") == F.col("_newest")).drop("_newest")
-    # A full-row distinct is a hash aggregate; it reuses the source_file
-    # partitioning of the window, so it adds no shuffle.
-    return latest.select(*[q(c) for c in sheets.columns]).distinct()
+    # One window per workbook, newest delivery first, rows in order: the
+    # newest time is the frame's first value and a repeated load of a row
+    # directly follows its first copy.  One shuffle by source_file, one sort.
+    w = Window.partitionBy("source_file").orderBy(F.col("file_modified").desc(), F.col("row_no"))
+    marked = sheets.withColumns(
+        {
+            "_newest": F.first("file_modified").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_previous_row": F.lag("row_no").over(w),
+            "_previous_time": F.lag("file_modified").over(w),
+        }
+    )
+    repeat = (F.col("_previous_row") == F.col("row_no")) & (F.col("_previous_time") == F.col("file_modified"))
+    kept = marked.where((F.col("file_modified") == F.col("_newest")) & ~F.coalesce(repeat, F.lit(False)))
+    return kept.select(*[q(c) for c in sheets.columns])
 
 
 def invalid_cells(workbook: DataFrame, cols=MEASURES) -> DataFrame:
