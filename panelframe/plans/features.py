@@ -16,6 +16,7 @@ from panelframe.operators.aggregates import STRICT_STATS, STATISTICS
 from panelframe.operators.features import cell_feature_exprs, flatten_levels, impute_mean, order_feature_columns, scale01
 from panelframe.operators.reshape import q
 from panelframe.operators.windows import fill_down_up
+from panelframe.session import cut_lineage
 from panelframe.plans.export import (
     STUDY_DAYS,
     baseline_table,
@@ -202,13 +203,15 @@ def run_daily_exposure_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_baseline_mean_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baseline_features(baseline_table(load_ingest(spark, data_dir)))
+    # Means and fill are two passes: materialise the small baseline once
+    # instead of deduplicating the wide export twice.
+    return baseline_features(cut_lineage(baseline_table(load_ingest(spark, data_dir))))
 
 
 def run_fluids_min_max_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     from panelframe.plans.export import daily_fluids
 
-    return fluids_scaled(daily_fluids(load_ingest(spark, data_dir)))
+    return fluids_scaled(cut_lineage(daily_fluids(load_ingest(spark, data_dir))))
 
 
 def run_entity_features(spark: SparkSession, data_dir: str) -> DataFrame:
