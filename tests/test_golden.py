@@ -144,3 +144,29 @@ def test_matrix_reduction(spark):
     keep5 = {r.target for r in reduce_matrix(m, 0.5).collect()}
     assert keep7 == {"a", "b"}
     assert keep5 == {"a"}
+
+
+def test_trend_band(spark):
+    import math
+
+    from panelframe.operators.models import linear_trend
+
+    xs, ys = [1.0, 2.0, 3.0, 4.0], [2.0, 4.0, 5.0, 8.0]
+    df = spark.createDataFrame(list(zip(xs, ys)), "x double, y double")
+    rows = {r.x: r for r in linear_trend(df, "y", "x").collect()}
+    n, mx, my = 4, sum(xs) / 4, sum(ys) / 4
+    sxx = sum((x - mx) ** 2 for x in xs)
+    b = sum((x - mx) * (y - my) for x, y in zip(xs, ys)) / sxx
+    a = my - b * mx
+    s = math.sqrt(sum((y - a - b * x) ** 2 for x, y in zip(xs, ys)) / (n - 2))
+    t = 4.302652729911275  # 0.975 quantile of Student t with 2 degrees of freedom
+    for x in xs:
+        half = t * s * math.sqrt(1 / n + (x - mx) ** 2 / sxx)
+        assert rows[x].fitted == pytest.approx(a + b * x, abs=1e-9)
+        assert rows[x].upper - rows[x].fitted == pytest.approx(half, rel=1e-7)
+
+
+def test_logistic_fit_leaves_separated_data_open(spark):
+    rows = [("s", 0, 0.0), ("s", 0, 1.0), ("s", 1, 2.0), ("s", 1, 3.0)]
+    got = fit_logistic(spark.createDataFrame(rows, "g string, y int, x double"), "y", "x", "g").collect()
+    assert len(got) == 2 and all(r.estimate is None for r in got)
