@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelframe.llm import line_dedup, mixing, near_dedup, pieces, quality
+from panelframe.llm import line_dedup, mixing, near_dedup, pieces, quality_model
 from panelframe.llm.common import settle
 from panelframe.session import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    return quality.keep_good(docs, read_table(spark, data_dir, "labels"))
+    return quality_model.keep_good(docs, read_table(spark, data_dir, "labels"))
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
