@@ -123,7 +123,7 @@ def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
     counts = words.counts()
     rolled = np.zeros(max(len(h) - k + 1, 0), dtype=np.uint64)
     for i in range(k):
-        rolled = mix(rolled + h[i : len(h) - k + 1 + i])
+        rolled = mix(rolled + h[i : i + len(rolled)])
     whole = text[: len(rolled)] == text[k - 1 :] if len(rolled) else np.zeros(0, dtype=bool)
     owner, value = text[: len(rolled)][whole], rolled[whole]
     short = np.flatnonzero((counts > 0) & (counts < k))
