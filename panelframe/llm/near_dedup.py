@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,9 @@ SKETCH = BANDS * ROWS
 #: Sketches that agree in a share of coordinates this far below the similarity wanted (five standard deviations) are discarded.
 MARGIN = 0.13
 
+#: Groups up to this size are compared pair by pair, larger ones in blocks of BLOCK by BLOCK nodes.
+SMALL_GROUP, BLOCK = 8, 1000
+
 SIGNATURE = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, sketch binary"
 
 
@@ -102,7 +106,7 @@ def shingle_sets(k: int):
         for piece, words in chunks(batches):
             owner, value = shingles(words, k)
             ends = np.concatenate(([0], np.cumsum(np.bincount(owner, minlength=words.n_texts)))).astype(np.int32)
-            yield pa.record_batch([piece.column(0), pa.ListArray.from_arrays(ends, value.view(np.int64))], ["node", "shingles"])
+            yield pa.record_batch([piece.column(0), pa.ListArray.from_arrays(ends, value.view(np.int64))], ["node", "content"])
 
     return run
 
@@ -119,7 +123,7 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, perce
     )
     needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = settle(
-        docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(shingle_sets(k), "node long, shingles array<long>"), "shingle-sets"
+        docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(shingle_sets(k), "node long, content array<long>"), "shingle-sets"
     )
     common = F.size(F.array_intersect("set_of_a", "set_of_b"))
     return (
@@ -130,6 +134,80 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, perce
     )
 
 
+def in_blocks(led: DataFrame, contents: DataFrame) -> DataFrame:
+    """Deal the groups of ``led`` into blocks in which every outsider meets every member of its group.
+
+    ``contents`` has node and content.  A block holds BLOCK outsiders and BLOCK
+    members on average, however large the group is.
+    """
+    rows, columns = F.ceil(F.col("n_outside") / BLOCK), F.ceil(F.col("n") / BLOCK)
+    dealt = led.withColumn("row", F.pmod(F.xxhash64("node"), rows)).withColumn("column", F.pmod(F.xxhash64("node"), columns))
+    asking = dealt.filter("outside").withColumn("column", F.explode(F.sequence(F.lit(0).cast("long"), columns - 1))).withColumn("asks", F.lit(True))
+    asked = dealt.withColumn("row", F.explode(F.sequence(F.lit(0).cast("long"), rows - 1))).withColumn("asks", F.lit(False))
+    return asking.unionByName(asked).join(contents, "node").select("leader", "row", "column", "asks", "node", "component", "content")
+
+
+def _sides(block: pa.Table) -> tuple[pa.Table, pa.Table]:
+    asks = block.column("asks")
+    return block.filter(asks), block.filter(pc.invert(asks))
+
+
+def hopeful(threshold: float):
+    """Group function: the nodes of a block whose sketches are close to one of another component."""
+
+    def run(block: pa.Table) -> pa.Table:
+        asking, asked = _sides(block)
+        a, b = (np.frombuffer(b"".join(t.column("content").to_pylist()), dtype=np.uint8).reshape(-1, SKETCH) for t in (asking, asked))
+        component_a, component_b = asking.column("component").to_numpy(), asked.column("component").to_numpy()
+        found_a, found_b = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
+        for i, one in enumerate(a):
+            close = ((b == one).mean(axis=1) >= threshold - MARGIN) & (component_b != component_a[i])
+            found_a[i] = close.any()
+            found_b |= close
+        nodes = np.concatenate([asking.column("node").to_numpy()[found_a], asked.column("node").to_numpy()[found_b]])
+        return pa.table({"leader": np.full(len(nodes), block.column("leader")[0].as_py()), "node": nodes})
+
+    return run
+
+
+def linked(percent: int):
+    """Group function: for the asking nodes of a block, one linked node of each other component."""
+
+    def run(block: pa.Table) -> pa.Table:
+        asking, asked = _sides(block)
+        sets = asked.column("content").combine_chunks()
+        value, size = sets.flatten().to_numpy(), sets.value_lengths().to_numpy()
+        owner, component = np.repeat(np.arange(len(size)), size), asked.column("component").to_numpy()
+        order = np.argsort(value, kind="stable")
+        value, owner = value[order], owner[order]
+        pairs = []
+        for node, own, one in zip(asking.column("node").to_pylist(), asking.column("component").to_pylist(), asking.column("content").combine_chunks(), strict=True):
+            one = one.values.to_numpy()
+            first, end = np.searchsorted(value, one), np.searchsorted(value, one, side="right")
+            count = end - first
+            hits = owner[np.repeat(first, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)]
+            common = np.bincount(hits, minlength=len(size))
+            close = np.flatnonzero((common * 100 >= (size + len(one) - common) * percent) & (component != own))
+            close = close[np.unique(component[close], return_index=True)[1]]
+            pairs += [(node, other) for other in asked.column("node").to_numpy()[close].tolist()]
+        return pa.table({"a": pa.array([a for a, _ in pairs], pa.int64()), "b": pa.array([b for _, b in pairs], pa.int64())})
+
+    return run
+
+
+def links_in_large_groups(led: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, percent: int) -> DataFrame:
+    """Links between outsiders and other components in groups that are too large to pair their members.
+
+    Only confirmed links leave a task.  Sketches first tell which nodes can have any.
+    """
+    sketched = in_blocks(led, nodes.select("node", F.col("sketch").alias("content")))
+    kept = settle(sketched.groupBy("leader", "row", "column").applyInArrow(hopeful(percent / 100), "leader long, node long").distinct(), "hopeful-nodes")
+    wanted = kept.select(F.col("node").alias("doc_id")).distinct()
+    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(shingle_sets(k), "node long, content array<long>").dropDuplicates(["node"])
+    full = in_blocks(led.join(kept, ["leader", "node"], "left_semi"), sets)
+    return full.groupBy("leader", "row", "column").applyInArrow(linked(percent), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents of ``docs`` (doc_id, text) that are linked by a similarity of ``percent`` or more.
 
@@ -138,11 +216,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     doc_id should be copies of each other; rows without a doc_id stay alone.
 
     Documents with equal shingle sets are one node.  In each bucket of a band,
-    all nodes are first compared with the smallest one only.  Nodes that this
-    leaves outside the component of their bucket's smallest node are then
-    compared with all nodes of the bucket in other components.  So no link is
-    missed, while the many members of a large group of copies are never paired
-    with each other.
+    all nodes are first compared with the bucket's most central node, its leader.
+    Nodes that this leaves outside the component of their leader are then
+    compared with all nodes of other components that have the same leader.  So no
+    link is missed, while the many members of a large group of copies are never
+    paired with each other.
     """
     docs = docs.select("doc_id", "text")
     signed = settle(docs.mapInArrow(signatures(k), SIGNATURE), "signatures")
@@ -159,28 +237,39 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
         "nodes",
     )
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    leaders = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    members = settle(banded.join(leaders, "bucket"), "bucket-members")
+    crowded = banded.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = settle(banded.join(crowded, "bucket"), "bucket-members")
+    # The original of many edited copies shares more buckets than any copy does.
+    central = members.join(members.groupBy("node").agg(F.sum("n").alias("weight")), "node")
+    leaders = central.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("node")).alias("node"))).alias("leader"))
+    members = settle(
+        members.join(leaders.select("bucket", (-F.col("leader.node")).alias("leader")), "bucket").select("bucket", "node", "leader"), "led-members"
+    )
     first = settle(
         confirmed(members.filter("node <> leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(), nodes, docs, k, percent),
         "links-to-leaders",
     )
     part = settle(components(first), "components")
-    grouped = (
-        members.join(part, "node", "left")
+    led = (
+        members.select("leader", "node").distinct()
+        .join(part, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .join(part.toDF("leader", "leader_component"), "leader", "left")
-        .withColumn("outside", F.col("component") != F.coalesce("leader_component", "leader"))
+        .select("leader", "node", "component", (F.col("component") != F.coalesce("leader_component", "leader")).alias("outside"))
+        .filter("node <> leader")
     )
-    grouped = settle(grouped.select("bucket", "node", "leader", "component", "outside"), "grouped-members")
-    left = grouped.filter("outside").select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a"))
+    led = settle(led, "groups-of-leaders")
+    groups = led.groupBy("leader").agg(F.count("*").alias("n"), F.sum(F.col("outside").cast("int")).alias("n_outside")).filter("n_outside > 0 and n > 1")
+    led = settle(led.join(groups, "leader"), "groups-with-outsiders")
+    small = led.filter(F.col("n") <= SMALL_GROUP)
     across = (
-        left.join(grouped.filter("node <> leader"), "bucket")
+        small.filter("outside").select("leader", F.col("node").alias("a"), F.col("component").alias("component_a"))
+        .join(small, "leader")
         .filter((F.col("component_a") != F.col("component")) & (~F.col("outside") | (F.col("a") < F.col("node"))))
         .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b"))
         .distinct()
     )
-    second = confirmed(across, nodes, docs, k, percent)
+    second = confirmed(across, nodes, docs, k, percent).unionByName(links_in_large_groups(led.filter(F.col("n") > SMALL_GROUP), nodes, docs, k, percent))
     merged = settle(components(first.unionByName(second)), "components")
     return (
         signed.join(sets, ["set_a", "set_b"], "left")
