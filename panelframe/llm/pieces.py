@@ -33,6 +33,8 @@ MARK = "▁"
 REMEMBERED = 400_000
 #: Types of pieces and models in the file format.
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
+#: Texts encoded together; more of them share more beginnings of words.
+TOGETHER = 500
 #: Characters that decide which pieces can end at a place.
 ENDING = 5
 #: In place of a piece: the start of a word, and a character that no piece has.
@@ -204,8 +206,8 @@ def encode_batches(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model.value)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 100)
+            for start in range(0, batch.num_rows, TOGETHER):
+                part = batch.slice(start, TOGETHER)
                 texts = [t or "" for t in part.column("text").to_pylist()]
                 ids = vocabulary.encode(texts)
                 ends = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)

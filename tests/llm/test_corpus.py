@@ -102,6 +102,11 @@ def test_pieces_match_the_library_and_round_trip(documents, odd_rows):
         assert r.exact and r.decoded == (r.text or "")
 
 
+def test_no_row_of_a_large_batch_is_lost(documents):
+    encoded = pieces.encode(documents(*[(i, f"row {i}") for i in range(2500)]).coalesce(1))
+    assert encoded.filter("exact and n_pieces > 0").count() == 2500
+
+
 def test_unigram_vocabulary_maximises_the_score():
     from sentencepiece import sentencepiece_model_pb2
 
