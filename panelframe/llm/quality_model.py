@@ -106,7 +106,7 @@ def sparse_rows(texts: pa.Array, ratios: np.ndarray) -> list[tuple[np.ndarray, n
         for own in np.split(feature, np.searchsorted(owner, np.arange(1, words.n_texts))):
             value = ratios[own]
             value = value / max(np.sqrt(value @ value), 1e-9)
-            out.append((np.append(own, FEATURES), np.append(value, 0.3)))
+            out.append((np.append(own, FEATURES).astype(np.int32), np.append(value, 0.3).astype(np.float32)))
     return out
 
 

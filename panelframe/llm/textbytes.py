@@ -1,6 +1,6 @@
 """Words and n-grams of whole Arrow columns of text as 64-bit hashes, computed on their UTF-8 bytes.
 
-All functions work on a :class:`Words` table of a few megabytes of text, so the
+All functions work on a :class:`Words` table of about half a megabyte of text, so the
 memory of a task does not depend on how many rows a batch has.  A single text
 longer than that forms a table of its own.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 #: Odd multiplier of the rolling hash and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15

@@ -22,7 +22,7 @@ from panelframe.session import read_table
 SIZES, BUCKETS = (3, 4, 5, 6), 1 << 17
 DIMENSIONS = 8
 #: Documents of each class in the training sample.
-SAMPLE = 3000
+SAMPLE = 1500
 ROUNDS, EPOCHS, BATCH, RATE = 3, 4, 4096, 0.3
 THRESHOLD = 0.3
 
@@ -35,20 +35,18 @@ def subwords(words: Words, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     text = np.full(begin[-1] + 1, 0x20, dtype=np.uint8)
     inside = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
     text[np.repeat(begin[:-1] + 1, length) + inside] = lowered(words.data)[np.repeat(words.start[picked], length) + inside]
-    owners, starts, ends = [], [], []
+    # The whole word counts as one n-gram too, which very short words need.
+    owners, buckets = [np.arange(len(picked), dtype=np.int32)], [_buckets(text, begin[:-1], begin[1:] + 1)]
     for n in SIZES:
         count = np.maximum(length + 3 - n, 0)
-        owner = np.repeat(np.arange(len(picked)), count)
         start = np.repeat(begin[:-1], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-        owners.append(owner)
-        starts.append(start)
-        ends.append(start + n)
-    # The whole word too, which very short words need.
-    owners.append(np.arange(len(picked)))
-    starts.append(begin[:-1])
-    ends.append(begin[1:] + 1)
-    owner, start, end = map(np.concatenate, (owners, starts, ends))
-    return owner, (span_hashes(text, start, end) % np.uint64(BUCKETS)).astype(np.int64)
+        owners.append(np.repeat(owners[0], count))
+        buckets.append(_buckets(text, start, start + n))
+    return np.concatenate(owners), np.concatenate(buckets)
+
+
+def _buckets(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    return (span_hashes(text, start, end) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def train_words(owner: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, clean: np.ndarray, vectors: np.ndarray, output: np.ndarray, epochs: int) -> None:
