@@ -22,7 +22,7 @@ from panelframe.session import read_table
 SIZES, BUCKETS = (3, 4, 5, 6), 1 << 17
 DIMENSIONS = 8
 #: Documents of each class in the training sample.
-SAMPLE = 1500
+SAMPLE = 2500
 ROUNDS, EPOCHS, BATCH, RATE = 3, 4, 4096, 0.3
 THRESHOLD = 0.3
 
