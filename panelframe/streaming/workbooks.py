@@ -1,107 +1,69 @@
 """Workbook deliveries as a stream.
 
-Deliveries ``(source_file, file_modified)`` can arrive in any order and more
-than once.  Every micro-batch is merged into a table of current workbook
-rows that is partitioned by a hash bucket of ``source_file``: only the
-buckets the batch touches are read, merged (a workbook keeps the rows of its
-newest delivery, each row once) and rewritten with dynamic partition
-overwrite.  The coded observations of the same buckets are recomputed from
-the merged rows in the same batch, so observations of a replaced delivery
-disappear with it.
-
-The merge is idempotent: replaying a batch after a failure rewrites the same
-buckets with the same content.  Progress lives in the stream's checkpoint.
+Deliveries ``(source_file, file_modified)`` can arrive in any order, more than
+once, and split over several micro-batches.  Every micro-batch is written to a
+folder of its own in a delivery log; a batch that is replayed after a stop
+overwrites only that folder.  Nothing that an earlier batch stored is ever
+rewritten, so a stop at any point loses no rows.
+
+Readers resolve the log: a workbook keeps the rows of its newest delivery, each
+row once, and the coded observations follow from those rows.  Progress lives in
+the stream's checkpoint.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from panelframe.plans.observations import CODED_COLUMNS, coded_rows, workbook_ingest
-from panelframe.session import cut_lineage, output_dir, tune_session
-
-BUCKETS = 64
-
-
-def bucket_of(source_file) -> F.Column:
-    return F.pmod(F.xxhash64(source_file), F.lit(BUCKETS)).cast("int")
-
-
-def _exists(path: str) -> bool:
-    return os.path.exists(path)
 
+from panelframe.plans.observations import observations_coded, workbook_ingest
+from panelframe.session import output_dir, tune_session
 
-def _merge_batch(spark: SparkSession, rows_dir: str, obs_dir: str, columns: list[str]):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        incoming = batch.withColumn("bucket", bucket_of(F.col("source_file")))
-        buckets = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        merged_input = incoming
-        if _exists(rows_dir):
-            stored = spark.read.parquet(rows_dir).where(F.col("bucket").isin(buckets))
-            merged_input = stored.unionByName(incoming)
-        merged = workbook_ingest(merged_input.select(*columns)).withColumn("bucket", bucket_of(F.col("source_file")))
-        merged = cut_lineage(merged)
-        # One file per touched bucket: cluster by bucket before writing.
-        merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(rows_dir)
-        observations = coded_rows_with_bucket(merged).withColumn("_marker", F.lit(False))
-        # One marker row per touched bucket, so a bucket whose observations all
-        # disappeared is still rewritten (readers skip marker rows).
-        markers = spark.createDataFrame([(b, True) for b in buckets], "bucket int, _marker boolean")
-        observations = observations.unionByName(markers, allowMissingColumns=True)
-        observations.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(obs_dir)
 
-    return merge
+def append_delivery(log_dir: str):
+    """Micro-batch writer that keeps each batch in its own folder of ``log_dir``."""
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
 
-def coded_rows_with_bucket(workbook_rows: DataFrame) -> DataFrame:
-    """Coded observation rows, tagged with the bucket of their workbook."""
-    rows = coded_rows(workbook_rows.drop("bucket"), keep=["source_file"])
-    return rows.withColumn("bucket", bucket_of(F.col("source_file"))).drop("source_file")
+    return write
 
 
-def ingest_workbook_stream(spark: SparkSession, source_dir: str, file_glob: str, work_dir: str, max_files_per_trigger: int | None = None) -> tuple[str, str]:
+def ingest_workbook_stream(spark: SparkSession, source_dir: str, file_glob: str, work_dir: str, max_files_per_trigger: int | None = None) -> str:
     """Run the workbook stream over the files of ``source_dir`` matching
-    ``file_glob`` until all available input is
-    processed; returns the folders of the current rows and observations."""
+    ``file_glob`` until all available input is processed; returns the folder of
+    the delivery log.  ``work_dir`` may be on any file system that Spark writes to."""
     tune_session(spark)
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
-    rows_dir, obs_dir = f"{work_dir}/workbook_rows", f"{work_dir}/longitudinal"
+    log_dir = f"{work_dir}/deliveries"
     query = (
-        stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(_merge_batch(spark, rows_dir, obs_dir, list(schema.fieldNames())))
+        reader.parquet(source_dir)
+        .writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
+        .foreachBatch(append_delivery(log_dir))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return rows_dir, obs_dir
+    return log_dir
 
 
-def current_workbook_rows(spark: SparkSession, rows_dir: str) -> DataFrame:
-    return spark.read.parquet(rows_dir).drop("bucket")
+def current_workbook_rows(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Rows of each workbook's newest delivery, each row once."""
+    return workbook_ingest(spark.read.parquet(log_dir).drop("batch_id"))
 
 
-def current_observations(spark: SparkSession, obs_dir: str) -> DataFrame:
-    """The coded longitudinal table: observation rows of all current
-    workbooks, without repeats."""
-    return spark.read.parquet(obs_dir).where(~F.col("_marker")).select(*CODED_COLUMNS).distinct()
+def current_observations(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The coded longitudinal table of all current workbooks."""
+    return observations_coded(current_workbook_rows(spark, log_dir))
 
 
 def run_workbook_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = output_dir(spark, "workbook_stream", data_dir)
-    rows_dir, _ = ingest_workbook_stream(spark, data_dir, "sheet_rows.parquet", work)
-    return current_workbook_rows(spark, rows_dir)
+    work = output_dir(spark, "workbook_deliveries", data_dir)
+    return current_workbook_rows(spark, ingest_workbook_stream(spark, data_dir, "sheet_rows.parquet", work))
 
 
 def run_observations_coded_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = output_dir(spark, "workbook_stream", data_dir)
-    _, obs_dir = ingest_workbook_stream(spark, data_dir, "sheet_rows.parquet", work)
-    return current_observations(spark, obs_dir)
+    work = output_dir(spark, "workbook_deliveries", data_dir)
+    return current_observations(spark, ingest_workbook_stream(spark, data_dir, "sheet_rows.parquet", work))

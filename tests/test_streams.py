@@ -32,13 +32,28 @@ def test_workbook_stream_out_of_order_and_restart(spark, small_dir, scratch_dir)
     src = os.path.join(scratch_dir, "deliveries")
     # Newest deliveries first, then older ones; the first chunk arrives twice.
     _write_parts(sheets, src, chunks[:3], "a")
-    work = os.path.join(scratch_dir, "work")
+    # A URI, as on a cluster.
+    work = f"file://{scratch_dir}/work"
     ingest_workbook_stream(spark, src, "*.parquet", work, max_files_per_trigger=1)
     _write_parts(sheets, src, chunks[3:] + chunks[:1], "b")
-    rows_dir, obs_dir = ingest_workbook_stream(spark, src, "*.parquet", work, max_files_per_trigger=2)
+    log_dir = ingest_workbook_stream(spark, src, "*.parquet", work, max_files_per_trigger=2)
     batch_rows = workbook_ingest(spark.read.parquet(os.path.join(small_dir, "sheet_rows.parquet")))
-    assert _bag(current_workbook_rows(spark, rows_dir).select(*batch_rows.columns)) == _bag(batch_rows)
-    assert _bag(current_observations(spark, obs_dir)) == _bag(observations_coded(batch_rows))
+    assert _bag(current_workbook_rows(spark, log_dir).select(*batch_rows.columns)) == _bag(batch_rows)
+    assert _bag(current_observations(spark, log_dir)) == _bag(observations_coded(batch_rows))
+
+
+def test_workbook_stream_replays_a_batch_that_was_not_committed(spark, small_dir, scratch_dir):
+    """A stop after writing a batch but before its commit: the batch runs again; half of each delivery comes later."""
+    sheets = pq.read_table(os.path.join(small_dir, "sheet_rows.parquet"))
+    src, work = os.path.join(scratch_dir, "deliveries"), os.path.join(scratch_dir, "work")
+    _write_parts(sheets, src, [list(range(0, sheets.num_rows, 2))], "a")
+    ingest_workbook_stream(spark, src, "*.parquet", work)
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(work, "checkpoint", "commits", name))
+    _write_parts(sheets, src, [list(range(1, sheets.num_rows, 2))], "b")
+    log_dir = ingest_workbook_stream(spark, src, "*.parquet", work)
+    expected = workbook_ingest(spark.read.parquet(os.path.join(small_dir, "sheet_rows.parquet")))
+    assert _bag(current_workbook_rows(spark, log_dir).select(*expected.columns)) == _bag(expected)
 
 
 def test_report_stream_keeps_first_report(spark, small_dir, scratch_dir):
