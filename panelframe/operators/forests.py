@@ -20,6 +20,8 @@ loops over columns, sweeps and runs and keeps small summaries.
 from __future__ import annotations
 
 import math
+import random
+import statistics
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -104,58 +106,60 @@ def boruta(
 ) -> DataFrame:
     """Per predictor: mean, median, min and max importance over runs, the
     share of runs it beat the best shadow (``norm_hits``) and a decision
-    (Confirmed, Tentative or Rejected).  Rows need a non-null target; gaps in
-    predictors are treated as missing by the forest."""
+    (Confirmed, Tentative or Rejected).  Runs go on until every predictor is
+    decided, ``max_runs`` at most; rejected predictors take no further part.
+    Rows need a non-null target; gaps in predictors are treated as missing by
+    the forest."""
     predictors = [p for p in predictors if p != target]
     rows = df.where(q(target).isNotNull()).select(q(key), q(target).cast("double").alias("_y"), *[q(p).cast("double").alias(p) for p in predictors])
-    indexed = dense_index(rows, [key], name="_i")
+    # Every run reads the indexed rows twice.
+    indexed = cut_lineage(dense_index(rows, [key], name="_i"))
     n = indexed.count()
     if p_value is None:
         p_value = min(1.0 / max(len(predictors) * max(n, 1), 1), 0.01)
-    shadows = [f"_shadow_{j}" for j in range(len(predictors))]
+    adjusted = p_value / max(len(predictors), 1)
     importances: dict[str, list[float]] = {p: [] for p in predictors}
     hits = {p: 0 for p in predictors}
+    decisions = {p: "Tentative" for p in predictors}
     for run in range(max_runs):
+        if "Tentative" not in decisions.values():
+            break
+        active = [p for p in predictors if decisions[p] != "Rejected"]
+        shadows = [f"_shadow_{j}" for j in range(len(active))]
         # Shadows: the predictors of row (i + shift) mod n, a permutation of
         # rows that breaks any tie to the target (the index follows the key).
-        shift = 1 + (hash((seed, run)) % max(n - 1, 1))
-        permuted = indexed.select(((F.col("_i") + F.lit(shift)) % F.lit(n)).alias("_i"), *[q(p).alias(s) for p, s in zip(predictors, shadows)])
-        data = indexed.join(permuted, "_i")
-        assembled = VectorAssembler(inputCols=predictors + shadows, outputCol="_features", handleInvalid="keep").transform(data)
-        model = _forest("_y", trees, depth, seed + run).fit(assembled)
-        imp = model.featureImportances.toArray()
-        best_shadow = max(imp[len(predictors):]) if len(imp) > len(predictors) else 0.0
-        for j, p in enumerate(predictors):
-            importances[p].append(float(imp[j]))
-            if imp[j] > best_shadow:
-                hits[p] += 1
-    adjusted = p_value / max(len(predictors), 1)
+        shift = 1 + random.Random(f"{seed}-{run}").randrange(max(n - 1, 1))
+        permuted = indexed.select(((F.col("_i") + F.lit(shift)) % F.lit(n)).alias("_i"), *[q(p).alias(s) for p, s in zip(active, shadows)])
+        data = indexed.select("_i", "_y", *[q(p) for p in active]).join(permuted, "_i")
+        assembled = VectorAssembler(inputCols=active + shadows, outputCol="_features", handleInvalid="keep").transform(data)
+        imp = _forest("_y", trees, depth, seed + run).fit(assembled).featureImportances.toArray()
+        best_shadow = max(imp[len(active):])
+        for p, value in zip(active, imp):
+            importances[p].append(float(value))
+            hits[p] += int(value > best_shadow)
+            runs = len(importances[p])
+            if _binom_tail_ge(hits[p], runs) < adjusted:
+                decisions[p] = "Confirmed"
+            elif _binom_tail_ge(runs - hits[p], runs) < adjusted:
+                decisions[p] = "Rejected"
     out = []
     for p in predictors:
-        vals = sorted(importances[p])
-        m = len(vals)
-        median = (vals[(m - 1) // 2] + vals[m // 2]) / 2.0 if m else None
-        h = hits[p]
-        if _binom_tail_ge(h, max_runs) < adjusted:
-            decision = "Confirmed"
-        elif _binom_tail_ge(max_runs - h, max_runs) < adjusted:
-            decision = "Rejected"
-        else:
-            decision = "Tentative"
-        out.append((target, p, sum(vals) / m if m else None, median, vals[0] if m else None, vals[-1] if m else None, h / max_runs if max_runs else None, decision))
+        vals = importances[p]
+        summary = (sum(vals) / len(vals), statistics.median(vals), min(vals), max(vals), hits[p] / len(vals)) if vals else (None,) * 5
+        out.append((target, p, *summary, decisions[p]))
     schema = "target string, predictor string, mean_imp double, median_imp double, min_imp double, max_imp double, norm_hits double, decision string"
     return df.sparkSession.createDataFrame(out, schema)
 
 
 def relevance_scores(stats: DataFrame) -> DataFrame:
     """Score per (target, predictor): 0 if rejected, else median importance
-    times hit rate; min-max scaled within each target; a scaled 1 -> null."""
+    times hit rate; min-max scaled within each target, so the best predictor scores 1."""
     raw = F.when(F.col("decision") == "Rejected", F.lit(0.0)).otherwise(F.col("median_imp") * F.col("norm_hits"))
     per_target = Window.partitionBy("target")
     scored = stats.withColumn("_s", raw)
     lo, hi = F.min("_s").over(per_target), F.max("_s").over(per_target)
     scaled = F.try_divide(F.col("_s") - lo, hi - lo)
-    return scored.select("target", "predictor", F.nullif(scaled, F.lit(1.0)).alias("score"))
+    return scored.select("target", "predictor", scaled.alias("score"))
 
 
 def relevance_matrix(

@@ -16,12 +16,13 @@ from panelframe.session import cut_lineage
 
 # Share of features kept by the matrix reduction.
 REDUCTION_FRACTION = 0.5
-# Forest settings of the registered jobs: modest forests and few runs keep a
-# job to minutes; every fit still uses all rows.
+# Forest settings of the registered jobs; every fit uses all rows.  The most
+# runs must be enough for a decision at the adjusted level: a predictor that
+# wins or loses every run is decided after about 20 of them.
 FOREST_TREES = 30
 FOREST_DEPTH = 6
 IMPUTATION_SWEEPS = 3
-BORUTA_RUNS = 8
+BORUTA_RUNS = 60
 BORUTA_TARGET = "NR_Entlassungtag"
 
 

@@ -9,11 +9,12 @@ retried task never leaves a torn file behind.
 
 from __future__ import annotations
 
-import os
+import re
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -57,65 +58,67 @@ def write_csv(df: DataFrame, path: str, null_value: str = "NA", timestamp_format
     )
 
 
+def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path within it."""
+    return fs.FileSystem.from_uri(re.sub("^file:/*", "file:///", folder))
+
+
 def _arrow_writer(folder: str):
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx else 0
-        final = os.path.join(folder, f"part-{part:05d}.arrow")
-        staging = os.path.join(folder, f".part-{part:05d}-{uuid.uuid4().hex}.tmp")
+        system, path = _file_system(folder)
+        final = f"{path}/part-{TaskContext.get().partitionId():05d}.arrow"
+        staging = f"{final}.{uuid.uuid4().hex}.tmp"
         rows = 0
         writer = None
-        schema = None
-        try:
-            for batch in batches:
-                if writer is None:
-                    schema = batch.schema
-                    writer = pa.ipc.new_file(staging, schema)
-                writer.write_batch(batch)
-                rows += batch.num_rows
-        finally:
-            if writer is not None:
-                writer.close()
-        if writer is None:
-            yield pa.RecordBatch.from_pydict({"path": pa.array([], pa.string()), "rows": pa.array([], pa.int64())})
-            return
-        os.replace(staging, final)
-        yield pa.RecordBatch.from_pydict({"path": [final], "rows": [rows]})
+        for batch in batches:
+            if writer is None:
+                sink = system.open_output_stream(staging)
+                writer = pa.ipc.new_file(sink, batch.schema)
+            writer.write_batch(batch)
+            rows += batch.num_rows
+        if writer is not None:
+            writer.close()
+            sink.close()
+            system.move(staging, final)
+        yield pa.RecordBatch.from_pydict({"rows": [rows]})
 
     return write_partition
 
 
-def write_arrow(df: DataFrame, folder: str) -> tuple[str, DataFrame]:
+def write_arrow(df: DataFrame, folder: str) -> tuple[str, int]:
     """Write ``df`` as Arrow IPC (Feather v2) files, one per non-empty
-    partition, into a new run folder under ``folder`` (a shared path).
+    partition, into a new run folder under ``folder``, a path or URI that all
+    executors reach.
 
-    Returns the run folder and a (path, rows) table with one row per file.
-    Earlier runs are left untouched.
+    Returns the run folder and the number of rows.  Earlier runs are left
+    untouched.
     """
-    run = os.path.join(folder, f"run-{uuid.uuid4().hex}")
-    os.makedirs(run)
-    written = df.mapInArrow(_arrow_writer(run), "path string, rows long")
-    return run, df.sparkSession.createDataFrame(written.collect(), "path string, rows long")
+    run = f"{folder.rstrip('/')}/run-{uuid.uuid4().hex}"
+    system, path = _file_system(run)
+    system.create_dir(path, recursive=True)
+    written = df.mapInArrow(_arrow_writer(run), "rows long")
+    return run, written.groupBy().sum("rows").first()[0] or 0
 
 
 def read_arrow(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read the Arrow IPC files of ``folder`` back, one task per file."""
-    files = sorted(os.path.join(folder, n) for n in os.listdir(folder) if n.startswith("part-") and n.endswith(".arrow"))
+    """Read the Arrow IPC files of ``folder`` (a path or URI) back, one task per file."""
+    system, path = _file_system(folder)
+    files = sorted(f.path for f in system.get_file_info(fs.FileSelector(path)) if f.base_name.endswith(".arrow"))
     paths = spark.createDataFrame([(p,) for p in files], "path string").repartition(max(len(files), 1))
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, _ = _file_system(folder)
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                with pa.ipc.open_file(path) as reader:
+                with system.open_input_file(path) as file, pa.ipc.open_file(file) as reader:
                     for i in range(reader.num_record_batches):
                         yield reader.get_batch(i)
 
     return paths.mapInArrow(read_files, schema)
 
 
-
 def read_wide_table(spark: SparkSession, path: str, fmt: str = "parquet", key_cols=(), key_name: str = "ID", drop_key_parts: bool = False, **options) -> DataFrame:
     """A one-row-per-subject export: headers cleaned to snake_case, a
     composite key (parts joined by ``::``, null printed as ``NA``) first,

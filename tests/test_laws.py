@@ -60,8 +60,8 @@ def test_approximate_aggregates(spark, small_dir):
 
 def test_arrow_round_trip(spark, small_dir, scratch_dir):
     signal = observations.observations_with_signal(observations.load_ordered(spark, small_dir))
-    run, files = write_arrow(signal, scratch_dir)
-    assert files.agg(F.sum("rows")).first()[0] == signal.count()
+    run, rows = write_arrow(signal, f"file:{scratch_dir}")
+    assert rows == signal.count() and not os.path.exists("file:")
     back = read_arrow(spark, run, signal.schema)
     assert back.exceptAll(signal).count() == 0 and signal.exceptAll(back).count() == 0
 
@@ -112,9 +112,13 @@ def test_boruta_confirms_a_planted_signal(spark):
     df = spark.createDataFrame(rows, "ID string, y double, x1 double, x2 double, x3 double")
     from panelframe.operators.forests import boruta
 
-    out = {r.predictor: r for r in boruta(df, "y", ["x1", "x2", "x3"], "ID", max_runs=12, trees=20, depth=5).collect()}
+    out = {r.predictor: r for r in boruta(df, "y", ["x1", "x2", "x3"], "ID", max_runs=40, trees=20, depth=5).collect()}
     assert out["x1"].decision == "Confirmed"
     assert out["x2"].decision != "Confirmed" and out["x3"].decision != "Confirmed"
+    from panelframe.operators.forests import relevance_scores
+
+    best = relevance_scores(spark.createDataFrame(list(out.values()))).orderBy("score", ascending=False).first()
+    assert (best.predictor, best.score) == ("x1", 1.0)
 
 
 def test_header_map_decodes_slots_and_days(spark, small_dir):
