@@ -41,7 +41,9 @@ def lenient_cast(c: ColumnOrName, kind: str = "int") -> Column:
     truncated toward zero, and failures give null."""
     x = _col(c)
     if kind in ("int", "integer", "long", "bigint"):
-        return parse_number(x).try_cast("long" if kind in ("long", "bigint") else "int")
+        # Whole numbers are read digit by digit: a double holds only 53 bits.
+        kind = "long" if kind in ("long", "bigint") else "int"
+        return F.coalesce(F.trim(x.cast("string")).try_cast(kind), parse_number(x).try_cast(kind))
     if kind in ("double", "float", "numeric"):
         return parse_number(x)
     if kind in ("string", "character"):

@@ -92,22 +92,23 @@ def clean_name(name: str) -> str:
 
 def clean_names(df: DataFrame) -> DataFrame:
     """Unique ASCII snake_case headers (repeats get ``_2``, ``_3`` ...)."""
-    seen: dict[str, int] = {}
-    out = []
+    out: list[str] = []
     for c in df.columns:
-        base = clean_name(c)
-        seen[base] = seen.get(base, 0) + 1
-        out.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+        name, n = clean_name(c), 1
+        while name in out:
+            n += 1
+            name = f"{clean_name(c)}_{n}"
+        out.append(name)
     return df.toDF(*out)
 
 
 def order_columns(df: DataFrame, first: Sequence[str], patterns: Sequence[str] = ()) -> DataFrame:
     """Sort names case-insensitively, then move ``first`` and each pattern
-    group (regex, in order) to the front."""
+    group (regex in any case, in order) to the front."""
     rest = sorted([c for c in df.columns if c not in first], key=lambda c: (c.casefold(), c))
     ordered = list(first)
     for pattern in patterns:
-        ordered += [c for c in rest if re.search(pattern, c) and c not in ordered]
+        ordered += [c for c in rest if re.search(pattern, c, re.IGNORECASE) and c not in ordered]
     ordered += [c for c in rest if c not in ordered]
     return df.select(*[q(c) for c in ordered])
 

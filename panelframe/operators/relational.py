@@ -86,23 +86,28 @@ def _keys(a: DataFrame, b: DataFrame, on: Sequence[str] | None) -> list[str]:
     return list(on) if on else [c for c in a.columns if c in b.columns]
 
 
+def _of(df: DataFrame, name: str) -> Column:
+    """Column ``name`` of ``df``, dots and other special characters included."""
+    return df[f"`{name}`"]
+
+
 def _null_safe(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> Column:
-    return functools.reduce(lambda x, y: x & y, [a[k].eqNullSafe(b[k]) for k in keys])
+    return functools.reduce(lambda x, y: x & y, [_of(a, k).eqNullSafe(_of(b, k)) for k in keys])
 
 
 def left_join(a: DataFrame, b: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """Left join on the given or shared columns; null keys match."""
     keys = _keys(a, b, on)
     joined = a.join(b, _null_safe(a, b, keys), "left")
-    return joined.select(*[a[k] for k in keys], *[a[c] for c in a.columns if c not in keys], *[b[c] for c in b.columns if c not in keys])
+    return joined.select(*[_of(a, k) for k in keys], *[_of(a, c) for c in a.columns if c not in keys], *[_of(b, c) for c in b.columns if c not in keys])
 
 
 def full_join(a: DataFrame, b: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
     """Full outer join with merged keys; null keys match."""
     keys = _keys(a, b, on)
     joined = a.join(b, _null_safe(a, b, keys), "full")
-    merged = [F.coalesce(a[k], b[k]).alias(k) for k in keys]
-    return joined.select(*merged, *[a[c] for c in a.columns if c not in keys], *[b[c] for c in b.columns if c not in keys])
+    merged = [F.coalesce(_of(a, k), _of(b, k)).alias(k) for k in keys]
+    return joined.select(*merged, *[_of(a, c) for c in a.columns if c not in keys], *[_of(b, c) for c in b.columns if c not in keys])
 
 
 def join_all(tables: Sequence[DataFrame], on: Sequence[str] | None = None) -> DataFrame:
@@ -114,7 +119,7 @@ def anti_join(a: DataFrame, b: DataFrame, on: Sequence[str] | None = None) -> Da
     """Rows of ``a`` with no match in ``b`` (all shared columns by default,
     null matching null); surviving duplicates stay."""
     keys = _keys(a, b, on)
-    return a.join(b.select(*[q(k) for k in keys]).distinct(), _null_safe(a, b, keys), "left_anti")
+    return a.join(b, _null_safe(a, b, keys), "left_anti")
 
 
 def keep_groups_with_levels(df: DataFrame, keys: Sequence[str], col: str, n: int) -> DataFrame:

@@ -48,8 +48,7 @@ def pivot_wider(
     """Spread values by the levels of one key.  Absent cells are null.
 
     With a single value column the names are ``{prefix}{level}``; with several
-    they follow ``name_format``.  Each cell takes the greatest value of its
-    group, so inputs must hold at most one row per cell.
+    they follow ``name_format``.  Two rows for the same cell are an error.
     """
     values = [values_from] if isinstance(values_from, str) else list(values_from)
     key = q(names_from)
@@ -60,14 +59,17 @@ def pivot_wider(
                 name = f"{prefix}{lvl}"
             else:
                 name = name_format.format(value=v, prefix=prefix, level=lvl)
-            exprs.append(F.max(F.when(key == F.lit(lvl), q(v))).alias(name))
+            here = key == F.lit(lvl)
+            repeated = F.raise_error(F.lit(f"more than one row for {name}"))
+            exprs.append(F.when(F.count_if(here) > 1, repeated).otherwise(F.max(F.when(here, q(v)))).alias(name))
     return df.groupBy(*[q(i) for i in ids]).agg(*exprs)
 
 
 def separate(df: DataFrame, col: str, into: Sequence[str], sep: str = "[^A-Za-z0-9]+") -> DataFrame:
     """Split text into columns; missing pieces are null, extra pieces dropped."""
     parts = F.split(q(col), sep)
-    return df.withColumns({name: F.get(parts, i) for i, name in enumerate(into)}).drop(col)
+    pieces = [F.get(parts, i).alias(name) for i, name in enumerate(into)]
+    return df.select(*[q(c) for c in df.columns if c != col and c not in into], *pieces)
 
 
 def explode_records(

@@ -24,7 +24,8 @@ def fill_down_up(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     """Carry the last non-null value forward, then fill leading gaps with the
     first non-null value after them; an all-null group stays null."""
     down = Window.partitionBy(*keys).orderBy(*_orders(order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    up = Window.partitionBy(*keys).orderBy(*_orders(order)).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # Only rows before the first value are still null, so the whole group's first value is the next one.
+    up = down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumns(
         {c: F.coalesce(F.last(q(c), ignorenulls=True).over(down), F.first(q(c), ignorenulls=True).over(up)) for c in cols}
     )
@@ -67,7 +68,7 @@ def top_fraction(df: DataFrame, frac: float, by: str) -> DataFrame:
 
     Meant for small tables (one row per feature); the window is unpartitioned.
     """
+    n = df.count()
     ranked = df.where(q(by).isNotNull())
-    n = ranked.count()
     w = Window.orderBy(q(by).desc())
     return ranked.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") <= F.lit(frac * n)).drop("_rank")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from panelframe.operators.cleaning import (
@@ -117,3 +119,41 @@ def test_read_wide_table_builds_the_surgery_key(spark, small_dir):
     wide = read_wide_table(spark, os.path.join(small_dir, "study_export.parquet"), key_cols=["pseudonym", "datum"])
     assert wide.columns[0] == "ID"
     assert wide.select("ID").distinct().count() == load_ingest(spark, small_dir).count()
+
+
+def test_joins_take_dotted_names(spark):
+    from panelframe.operators.relational import anti_join, full_join, join_all, left_join
+
+    a = spark.createDataFrame([(1, "x"), (2, "y"), (None, "z")], "`k.1` int, `a.b` string")
+    b = spark.createDataFrame([(1, 10), (None, 30), (4, 40)], "`k.1` int, `c.d` int")
+    rows = lambda df: sorted(map(tuple, df.collect()), key=str)
+    assert rows(left_join(a, b)) == [(1, "x", 10), (2, "y", None), (None, "z", 30)]
+    assert rows(full_join(a, b)) == rows(join_all([a, b])) == [(1, "x", 10), (2, "y", None), (4, None, 40), (None, "z", 30)]
+    assert rows(anti_join(a, b)) == [(2, "y")]
+
+
+def test_names_stay_unique_and_patterns_ignore_case(spark):
+    from panelframe.operators.columns import clean_names, order_columns
+    from panelframe.operators.reshape import separate
+
+    df = spark.createDataFrame([("1 ab", 2, 3)], "`a b` string, `a.b` int, `a_b_2` int")
+    assert clean_names(df).columns == ["a_b", "a_b_2", "a_b_2_2"]
+    assert order_columns(df.toDF("x", "KUSS_1", "b"), ["b"], ["kuss"]).columns == ["b", "KUSS_1", "x"]
+    assert separate(df.toDF("name", "b", "c"), "name", ["day", "name"]).select("day", "name").first() == ("1", "ab")
+
+
+def test_repeated_cells_are_an_error(spark):
+    long = spark.createDataFrame([(1, "x", 1), (1, "x", 2)], "id int, name string, value int")
+    with pytest.raises(Exception, match="more than one row for x"):
+        pivot_wider(long, ["id"], "name", "value", ["x"]).collect()
+
+
+def test_top_fraction_counts_null_rows_and_long_casts_keep_digits(spark):
+    from panelframe.functions.expressions import lenient_cast
+    from panelframe.operators.windows import fill_down_up, top_fraction
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate((None, None, 3, None, 5, None))], "i int, v int")
+    assert sorted(r.v for r in top_fraction(df, 0.5, "v").collect()) == [3, 5]
+    assert [r.v for r in fill_down_up(df.withColumn("k", F.lit(1)), ["k"], ["i"], ["v"]).orderBy("i").collect()] == [3, 3, 3, 3, 5, 5]
+    big = spark.createDataFrame([("9007199254740993",), ("1.9",), ("x",)], "t string")
+    assert [r[0] for r in big.select(lenient_cast("t", "long")).collect()] == [9007199254740993, 1, None]
