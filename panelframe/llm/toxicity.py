@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.llm.labels import fit_sigmoid, held_out, labelled_sample, training_labels
-from panelframe.llm.textbytes import Words, chunks, lowered, span_hashes, words_of
+from panelframe.llm.textbytes import Words, chunks, lowered, span_hashes
 from panelframe.session import read_table
 
 #: Lengths in bytes of the n-grams, and the number of embeddings they are hashed to.
 SIZES, BUCKETS = (3, 4, 5, 6), 1 << 17
 DIMENSIONS = 8
 #: Documents of each class in the training sample.
-SAMPLE = 2500
+SAMPLE = 1500
 ROUNDS, EPOCHS, BATCH, RATE = 3, 4, 4096, 0.3
 THRESHOLD = 0.3
 
@@ -49,10 +49,35 @@ def _buckets(text: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return (span_hashes(text, start, end) % np.uint64(BUCKETS)).astype(np.int32)
 
 
+def distinct_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, word) of every word and (word, bucket) of the n-grams of every distinct word, both numbering distinct words from 0; the second pair is sorted by word.
+
+    Works through the texts in small chunks, so only the result takes memory.
+    """
+    known = np.zeros(0, dtype=np.uint64)
+    hashes, owners, grams, texts_before, own_text = [], [], [], 0, []
+    for _, words in chunks([pa.record_batch([texts], ["text"])]):
+        h = words.hashes()
+        distinct, first = np.unique(h, return_index=True)
+        new = ~np.isin(distinct, known)
+        owner, bucket = subwords(words, first[new])
+        order = np.argsort(owner, kind="stable")
+        owners.append(owner[order] + np.int32(len(known)))
+        grams.append(bucket[order])
+        known = np.concatenate([known, distinct[new]])
+        hashes.append(h)
+        own_text.append((words.text + texts_before).astype(np.int32))
+        texts_before += words.n_texts
+    order = np.argsort(known)
+    word = order[np.searchsorted(known, np.concatenate(hashes), sorter=order)].astype(np.int32)
+    return np.concatenate(own_text), word, np.concatenate(owners), np.concatenate(grams)
+
+
 def train_words(owner: np.ndarray, bucket: np.ndarray, toxic: np.ndarray, clean: np.ndarray, vectors: np.ndarray, output: np.ndarray, epochs: int) -> None:
-    """Fit embeddings and softmax weights together, in place, on words with a weight in either class (Adagrad)."""
-    order = np.argsort(owner, kind="stable")
-    owner, bucket = owner[order], bucket[order]
+    """Fit embeddings and softmax weights together, in place, on words with a weight in either class (Adagrad).
+
+    ``owner`` is sorted.
+    """
     begin = np.searchsorted(owner, np.arange(len(toxic) + 1))
     moved, moved_output = np.full(len(vectors), 1e-3), 1e-3
     dice = np.random.default_rng(1)
@@ -102,14 +127,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tu
     texts, label = labelled_sample(docs, known, sample)
     if len(np.unique(label)) < 2:
         return np.zeros(BUCKETS), *fit_sigmoid(np.zeros(0), label, rate)
-    words = words_of(texts)
-    _, first, word = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    owner, bucket = subwords(words, first)
+    text, word, owner, bucket = distinct_words(texts)
     n_grams = np.bincount(owner)
     learn = np.arange(len(label)) % 5 > 0
-    bad = (label == 1)[words.text] & learn[words.text]
-    fine = (label == 0)[words.text] & learn[words.text]
-    weight = lambda chosen: np.log1p(np.bincount(word[chosen], minlength=len(first)))
+    bad = (label == 1)[text] & learn[text]
+    fine = (label == 0)[text] & learn[text]
+    weight = lambda chosen: np.log1p(np.bincount(word[chosen], minlength=len(n_grams)))
     clean, toxic = weight(fine), weight(bad)
     vectors = np.random.default_rng(0).normal(0, 0.1, (BUCKETS, DIMENSIONS))
     output = np.random.default_rng(2).normal(0, 0.5, (DIMENSIONS, 2))
@@ -117,8 +140,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> tu
         train_words(owner, bucket, toxic, clean, vectors, output, EPOCHS)
         margins = vectors @ (output[:, 1] - output[:, 0])
         per_word = (np.bincount(owner, margins[bucket]) / n_grams)[word]
-        top = top_words(per_word, words.text, len(label))
-        toxic = weight(bad & (per_word >= np.maximum(0.6 * top[words.text], 1e-9)))
+        top = top_words(per_word, text, len(label))
+        toxic = weight(bad & (per_word >= np.maximum(0.6 * top[text], 1e-9)))
     slope, intercept = fit_sigmoid(top[~learn], label[~learn], rate)
     return margins, slope, intercept
 
