@@ -30,7 +30,7 @@ from panelframe.session import read_table
 
 MARK = "▁"
 #: Encoded words and checked pairs that a worker remembers; bounds its memory.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 #: Types of pieces and models in the file format.
 NORMAL, UNKNOWN, BYTE, UNIGRAM, BPE = 1, 2, 6, 1, 2
 #: Texts encoded together; more of them share more beginnings of words.
@@ -71,7 +71,9 @@ class Vocabulary:
         # A line feed that no piece contains stands alone, which keeps words shorter.
         alone = "" if any("\n" in p for p in self.ids) else "\n"
         self.word = re.compile(f"{MARK}*[^{MARK}{alone}]+|{MARK}+" + (f"|{alone}" if alone else ""))
-        self.known: dict[str, tuple[int, ...]] = {}
+        # Ids are kept as bytes, which join into whole texts at once.
+        self.packed = [np.int32(i).tobytes() for i in range(len(proto.pieces))]
+        self.known: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
         self.grown: dict[str, tuple[list, list] | None] = {}
 
@@ -143,7 +145,8 @@ class Vocabulary:
                 memory.clear()
         known, ids, pairs, lengths, merging = self.known, self.ids, self.pairs, self.lengths, self.merging
         # Forward states by number of characters: the last piece, all ids so far, and for unigram models the score.
-        before, last, out, total = "", [START], [()], [0.0]
+        before, last, out, total = "", [START], [b""], [0.0]
+        packed = self.packed
         for word in sorted(words):
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
@@ -171,14 +174,14 @@ class Vocabulary:
                     elif total[start] + self.scores[self.text[piece]] > best:
                         best, choice, begin = total[start] + self.scores[self.text[piece]], piece, start
                 last.append(choice)
-                out.append(out[begin] + ((choice,) if choice >= 0 else self.outside(word[end - 1])))
+                out.append(out[begin] + (packed[choice] if choice >= 0 else self.outside(word[end - 1])))
                 total.append(best if choice >= 0 else total[end - 1] + self.unknown_score)
             known[word] = out[-1]
             before = word
 
-    def outside(self, character: str) -> tuple[int, ...]:
+    def outside(self, character: str) -> bytes:
         """Ids of a character without a piece: its bytes, or the unknown id."""
-        return tuple(self.bytes[b] for b in character.encode()) if self.bytes else (self.unknown,)
+        return b"".join(self.packed[self.bytes[b]] for b in character.encode()) if self.bytes else self.packed[self.unknown]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [self.word.findall(self.prefix + t.replace(" ", MARK)) if t else [] for t in texts]
@@ -187,7 +190,7 @@ class Vocabulary:
         if len(self.known) + len(new) > REMEMBERED:
             new = distinct
         self.learn(new)
-        return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype=np.int32) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.raw.__getitem__, ids.tolist())).decode(errors="replace")
