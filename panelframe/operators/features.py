@@ -1,9 +1,9 @@
 """Flattening panels into one feature row per entity, and scaling.
 
-A flatten is a single ``groupBy(entity)`` whose aggregates are conditional on
-the level (day) or cell (day, slot): each cell value, the five summary
-statistics per level and overall.  When the panel is already partitioned by
-the entity (as the export panels are), the aggregate needs no shuffle.
+A flatten gives each value and the five summary statistics per level (day) and
+overall.  ``flatten_levels`` reads a long panel with one ``groupBy(entity)``,
+which needs no shuffle if the panel is already partitioned by the entity;
+``flatten_arrays`` reads entities that hold their values in one row.
 Levels are passed explicitly, so the output schema never depends on data.
 """
 
@@ -48,54 +48,65 @@ def flatten_levels(
     return df.groupBy(q(entity)).agg(*exprs)
 
 
-def flatten_cells(
+def row_statistics(values: str, size: int, strict: bool = False) -> dict[str, str]:
+    """SQL for min, median, max, sum and range of the array column ``values``,
+    which holds the non-null ones of ``size`` numbers in ascending order.
+
+    The range is null if a number was missing, and with ``strict`` min and max
+    are too.  The sum is 0 and the median null if all were missing.
+    """
+    n = f"size({values})"
+    least, most = f"get({values}, 0)", f"get({values}, {n} - 1)"
+    if_complete = f"CASE WHEN {n} = {size} THEN {{}} END"
+    return {
+        "min": if_complete.format(least) if strict else least,
+        "median": f"(get({values}, shiftright({n} - 1, 1)) + get({values}, shiftright({n}, 1))) / 2",
+        "max": if_complete.format(most) if strict else most,
+        "sum": f"aggregate({values}, 0D, (total, x) -> total + x)",
+        "range": if_complete.format(f"{most} - {least}"),
+    }
+
+
+def filled_down_up(values: Column, size: int) -> Column:
+    """An array of ``size`` values with every gap filled by the last value
+    before it, or else by the first one after it."""
+    item = [F.get(values, F.lit(i)) for i in range(size)]
+    return F.array(*[F.coalesce(*item[i::-1], *item[i + 1 :]) for i in range(size)])
+
+
+def flatten_arrays(
     df: DataFrame,
-    entity: str,
-    level: str,
-    sublevel: str,
+    keep: Sequence[str],
     values: Sequence[str],
     levels: Sequence,
-    sublevels: Sequence,
-    carry: Sequence[str] = (),
+    sublevels: Sequence = (),
     strict: bool = False,
     level_prefix: str = "day",
 ) -> DataFrame:
-    """One row per entity with each cell ``{v}_{level}_{sublevel}``, the
-    statistics per entity ``{v}_{stat}`` and per level
-    ``{v}_{stat}_{prefix}{level}``; ``carry`` columns are kept as identifiers
-    (their first value per entity)."""
-    exprs = [F.first(q(c), ignorenulls=True).alias(c) for c in carry]
-    exprs += cell_feature_exprs(level, sublevel, values, levels, sublevels, strict, level_prefix)
-    return df.groupBy(q(entity)).agg(*exprs)
-
-
-def cell_feature_exprs(
-    level: str,
-    sublevel: str,
-    values: Sequence[str],
-    levels: Sequence,
-    sublevels: Sequence,
-    strict: bool = False,
-    level_prefix: str = "day",
-) -> list[Column]:
-    """The aggregate expressions of ``flatten_cells`` (cells, statistics per
-    entity and per level), for use inside a larger grouped aggregate."""
-    stats = STRICT_STATS if strict else SKIP_NULL_STATS
-    exprs = []
+    """Features of entities that hold their values as arrays, one row each.
+
+    Each column of ``values`` is an array of doubles in the order of
+    ``levels``, and of ``sublevels`` within a level.  The result has ``keep``,
+    the statistics over the whole array as ``{v}_{stat}``, and each value:
+    ``{v}_{prefix}{level}``, or with sublevels ``{v}_{level}_{sublevel}`` and
+    the statistics of every level as ``{v}_{stat}_{prefix}{level}``.  Everything
+    comes from the row itself, so there is nothing to shuffle or aggregate.
+    """
+    width = max(len(sublevels), 1)
+    spans = {"": (0, len(levels) * width)}
+    if sublevels:
+        spans |= {f"_{level_prefix}{level}": (i * width, width) for i, level in enumerate(levels)}
+    # Sort every span once, in a projection of its own: all its statistics read it.
+    present = [
+        f"sort_array(array_compact(slice(`{v}`, {start + 1}, {size}))) AS `_{v}{suffix}`" for v in values for suffix, (start, size) in spans.items()
+    ]
+    names = [f"{level}_{sub}" for level in levels for sub in sublevels] or [f"{level_prefix}{level}" for level in levels]
+    out = [f"get(`{v}`, {i}) AS `{v}_{name}`" for v in values for i, name in enumerate(names)]
     for v in values:
-        for lvl in levels:
-            for sub in sublevels:
-                cell = (q(level) == F.lit(lvl)) & (q(sublevel) == F.lit(sub))
-                exprs.append(F.max(F.when(cell, q(v))).alias(f"{v}_{lvl}_{sub}"))
-        for suffix, stat in stats.items():
-            exprs.append(_stat(stat, q(v), None).alias(f"{v}_{suffix}"))
-        for lvl in levels:
-            in_level = q(level) == F.lit(lvl)
-            value = F.when(in_level, q(v))
-            present = F.when(in_level, F.lit(1))
-            for suffix, stat in stats.items():
-                exprs.append(_stat(stat, value, present).alias(f"{v}_{suffix}_{level_prefix}{lvl}"))
-    return exprs
+        for suffix, (_, size) in spans.items():
+            out += [f"{sql} AS `{v}_{stat}{suffix}`" for stat, sql in row_statistics(f"`_{v}{suffix}`", size, strict).items()]
+    # Whole expressions as SQL text: hundreds of columns built call by call would take longer than the job.
+    return df.selectExpr("*", *present).selectExpr(*[f"`{c}`" for c in keep], *out)
 
 
 def order_feature_columns(df: DataFrame, first: Sequence[str], groups: Sequence[str] = ()) -> DataFrame:
@@ -106,7 +117,7 @@ def order_feature_columns(df: DataFrame, first: Sequence[str], groups: Sequence[
     for pattern in groups:
         ordered += [c for c in rest if pattern in c and c not in ordered]
     ordered += [c for c in rest if c not in ordered]
-    return df.select(*[q(c) for c in ordered])
+    return df.selectExpr(*[f"`{c}`" for c in ordered])
 
 
 def scale01(df: DataFrame, cols: Sequence[str], skip_nulls: bool = True) -> DataFrame:

@@ -43,7 +43,7 @@ def _has(df: DataFrame, name: str) -> bool:
     return name in df.columns
 
 
-def _num(df: DataFrame, name: str) -> Column:
+def number_column(df: DataFrame, name: str) -> Column:
     """A numeric export column; text columns are parsed, absent ones are null."""
     if not _has(df, name):
         return F.lit(None).cast("double")
@@ -151,8 +151,8 @@ def export_header_map(spark: SparkSession, export: DataFrame) -> DataFrame:
 
 def _first_dose_mg(df: DataFrame, slot: str) -> Column:
     if slot == "awr":
-        return row_max(_num(df, "awr_dipi_mg_nach_score2"), _num(df, "awr_dipi_mg_pflege"))
-    return _num(df, f"{slot}_dipi_mg")
+        return row_max(number_column(df, "awr_dipi_mg_nach_score2"), number_column(df, "awr_dipi_mg_pflege"))
+    return number_column(df, f"{slot}_dipi_mg")
 
 
 def _given(dose: Column, flag: Column) -> Column:
@@ -169,20 +169,20 @@ def slot_records(df: DataFrame, days=STUDY_DAYS) -> list[dict[str, Column]]:
         for time in range(3):
             s = slot_code(day, time)
             u1 = per_kg(_first_dose_mg(df, s), w, 1000.0)
-            u2 = per_kg(_num(df, f"{s}_dipi_15_mg"), w, 1000.0)
-            g1 = _given(u1, _num(df, f"{s}_dipi_gabe"))
-            g2 = _given(u2, _num(df, f"{s}_dipi_15_gabe"))
+            u2 = per_kg(number_column(df, f"{s}_dipi_15_mg"), w, 1000.0)
+            g1 = _given(u1, number_column(df, f"{s}_dipi_gabe"))
+            g2 = _given(u2, number_column(df, f"{s}_dipi_15_gabe"))
             repeat = F.when(g1.isNotNull() | g2.isNotNull(), F.when(F.coalesce(g1, F.lit(0)) + F.coalesce(g2, F.lit(0)) > 1, 1).otherwise(0))
-            kuss, faces = _num(df, f"{s}_kuss"), _num(df, f"{s}_faces")
+            kuss, faces = number_column(df, f"{s}_kuss"), number_column(df, f"{s}_faces")
             records.append(
                 {
                     "day": F.lit(day),
                     "time": F.lit(time),
                     "kuss": kuss,
-                    "kuss_repeat": _num(df, f"{s}_kuss_15") - kuss,
+                    "kuss_repeat": number_column(df, f"{s}_kuss_15") - kuss,
                     "faces": faces,
-                    "faces_repeat": _num(df, f"{s}_faces_15") - faces,
-                    "ppmd": _num(df, f"{s}_ppmd"),
+                    "faces_repeat": number_column(df, f"{s}_faces_15") - faces,
+                    "ppmd": number_column(df, f"{s}_ppmd"),
                     "Dipi": u1,
                     "Dipi_repeat": repeat.cast("int"),
                 }
@@ -198,31 +198,24 @@ def assigned_scale(df: DataFrame, days=STUDY_DAYS) -> Column:
         for time in range(3):
             s = slot_code(day, time)
             for scale in cells:
-                cells[scale].append(_num(df, f"{s}_{scale}"))
-                cells[scale].append(_num(df, f"{s}_{scale}_15"))
+                cells[scale].append(number_column(df, f"{s}_{scale}"))
+                cells[scale].append(number_column(df, f"{s}_{scale}_15"))
     kuss_levels = F.size(F.array_distinct(F.array(*cells["kuss"])))
     faces_levels = F.size(F.array_distinct(F.array(*cells["faces"])))
     return F.when(kuss_levels > faces_levels, F.lit("KUSS")).otherwise(F.lit("FACES"))
 
 
-def slot_panel(ingest: DataFrame, with_day_measures: bool = False, carry=(), measures=None, with_scale: bool = True) -> DataFrame:
+def slot_panel(ingest: DataFrame, measures=None, with_scale: bool = True) -> DataFrame:
     """All per-slot measures: 12 rows per surgery, partitioned like ``ingest``.
 
-    ``with_day_measures`` adds the slot's day-level measures (analgesics,
-    fluids, nausea) to every record, so per-day features need no join;
-    ``carry`` adds per-surgery columns (expressions over the export row).
     ``measures`` restricts the records to the named measures, so the scan
     reads only their export columns.
     """
     records = slot_records(ingest)
     if measures is not None:
         records = [{k: v for k, v in rec.items() if k in ("day", "time") or k in measures} for rec in records]
-    if with_day_measures:
-        days = dict(zip(STUDY_DAYS, day_records(ingest)))
-        slots = [day for day in STUDY_DAYS for _ in range(3)]
-        records = [{**rec, **{k: v for k, v in days[day].items() if k != "day"}} for day, rec in zip(slots, records)]
     keep = ["ID", assigned_scale(ingest).alias("scale")] if with_scale else ["ID"]
-    return explode_records(ingest, [*keep, *carry], records)
+    return explode_records(ingest, keep, records)
 
 
 def dose_panel(ingest: DataFrame) -> DataFrame:
@@ -243,18 +236,18 @@ def score_panels(ingest: DataFrame) -> DataFrame:
 
 def _metamizol_sources(df: DataFrame, day: int) -> list[Column]:
     if day == 0:
-        recovery_room = row_max(_num(df, "awr_metamizol_mg"), _num(df, "awr_novalgin_mg"))
-        return [_num(df, "op_tag_metamizol_mg"), recovery_room]
+        recovery_room = row_max(number_column(df, "awr_metamizol_mg"), number_column(df, "awr_novalgin_mg"))
+        return [number_column(df, "op_tag_metamizol_mg"), recovery_room]
     if day == 1:
-        return [row_max(_num(df, "tag1_metamizol_mg"), _num(df, "novalgin_tag_1_mg"))]
-    return [_num(df, f"tag{day}_metamizol_mg")]
+        return [row_max(number_column(df, "tag1_metamizol_mg"), number_column(df, "novalgin_tag_1_mg"))]
+    return [number_column(df, f"tag{day}_metamizol_mg")]
 
 
 def _paracetamol_source(df: DataFrame, day: int) -> Column:
     name = f"{day_code(day)}_paracetamol_mg"
     if not _has(df, name) and _has(df, f"{day_code(day)}_paractamol_mg"):
         name = f"{day_code(day)}_paractamol_mg"
-    return _num(df, name)
+    return number_column(df, name)
 
 
 def _daily_sum(sources: list[Column], w: Column) -> Column:
@@ -270,19 +263,19 @@ def day_records(df: DataFrame, days=STUDY_DAYS) -> list[dict[str, Column]]:
     records = []
     for day in days:
         d = day_code(day)
-        drink = per_kg(trunc_int(_num(df, f"{d}_trinkmenge_ml")), w, truncate=False)
-        infusion = per_kg(trunc_int(_num(df, f"{d}_infusion_ml")), w, truncate=False)
+        drink = per_kg(trunc_int(number_column(df, f"{d}_trinkmenge_ml")), w, truncate=False)
+        infusion = per_kg(trunc_int(number_column(df, f"{d}_infusion_ml")), w, truncate=False)
         records.append(
             {
                 "day": F.lit(day),
                 "Metamizol": _daily_sum(_metamizol_sources(df, day), w),
-                "Ibuprofen": _daily_sum([_num(df, f"{d}_ibu_mg")], w),
+                "Ibuprofen": _daily_sum([number_column(df, f"{d}_ibu_mg")], w),
                 "Paracetamol": _daily_sum([_paracetamol_source(df, day)], w),
                 "Trinkmenge": drink,
                 "Infusion": infusion,
                 "TotalFluids": drink + infusion,
-                "Erbrechen": F.coalesce(trunc_int(_num(df, f"{d}_erbrechen")), F.lit(0)),
-                "Vomex": F.coalesce(trunc_int(_num(df, f"{d}_vomex")), F.lit(0)),
+                "Erbrechen": F.coalesce(trunc_int(number_column(df, f"{d}_erbrechen")), F.lit(0)),
+                "Vomex": F.coalesce(trunc_int(number_column(df, f"{d}_vomex")), F.lit(0)),
             }
         )
     return records
@@ -364,7 +357,7 @@ def baseline_table(ingest: DataFrame, prune_below: int | None = None) -> DataFra
     values than the cutoff (an absolute count, as the original study used);
     by default every attribute is kept, since a count cutoff does not scale.
     """
-    table = ingest.select("ID", *[trunc_int(_num(ingest, src)).alias(dst) for src, dst in BASELINE_COLUMNS.items() if _has(ingest, src)])
+    table = ingest.select("ID", *[trunc_int(number_column(ingest, src)).alias(dst) for src, dst in BASELINE_COLUMNS.items() if _has(ingest, src)])
     if prune_below is not None:
         from panelframe.operators.profile import prune_by_count
 

@@ -1,9 +1,9 @@
 """Feature tables per slot, per day and per surgery, built from the export.
 
-All of them start from the latest export row per surgery, exploded into slot
-records that also carry their day's measures.  The explode keeps the ID
-partitioning of the ingest, so the per-(ID, day) and per-ID aggregates here
-run without a further shuffle and without joins between the panels.
+All of them start from the latest export row per surgery, which holds every
+slot and day of the surgery.  Daily and per-surgery statistics are computed
+from arrays within that row: no joins, no aggregates and no shuffle beyond the
+export's deduplication.
 """
 
 from __future__ import annotations
@@ -12,20 +12,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.functions.expressions import row_max, trunc_int
-from panelframe.operators.aggregates import STRICT_STATS, STATISTICS
-from panelframe.operators.features import cell_feature_exprs, flatten_levels, impute_mean, order_feature_columns, scale01
-from panelframe.operators.reshape import q
+from panelframe.operators.features import filled_down_up, flatten_arrays, flatten_levels, impute_mean, order_feature_columns, scale01
+from panelframe.operators.profile import prune_by_percent
+from panelframe.operators.reshape import explode_records, q
 from panelframe.operators.windows import fill_down_up
 from panelframe.session import cut_lineage
 from panelframe.plans.export import (
+    BASELINE_COLUMNS,
     STUDY_DAYS,
+    assigned_scale,
     baseline_table,
     daily_exposures_from_panel,
     day_panel,
+    day_records,
     load_ingest,
+    number_column,
     slot_panel,
+    slot_records,
 )
 
+# Time slots of a day.
+SLOTS = 3
 DAILY_VALUES = ["kuss", "faces", "ppmd", "Dipi"]
 EXPOSURES = ["Metamizol", "Ibuprofen", "Paracetamol", "Infusion", "PONV"]
 STAT_NAMES = ["min", "median", "max", "sum", "range"]
@@ -48,36 +55,33 @@ def slot_features(slots: DataFrame) -> DataFrame:
     )
 
 
+def _doubles(values: list[Column]) -> Column:
+    return F.array(*[v.cast("double") for v in values])
+
+
 def _cap_positive(c: Column) -> Column:
     return F.when(c > 0, F.lit(1)).otherwise(c)
 
 
-def daily_features(slots: DataFrame) -> DataFrame:
+def daily_features(ingest: DataFrame) -> DataFrame:
     """One row per (ID, day): strict daily score statistics, per-slot values
     and the day's exposure flags; every value truncated to an integer.
 
-    ``slots`` is a slot panel carrying its day's measures.
+    A day's record holds its slots' values as arrays, so the statistics need
+    no aggregate.
     """
-    rows = slots.withColumn("Dipi", bolus_count(F.col("Dipi"), F.col("Dipi_repeat")))
-    exprs = []
-    for v in DAILY_VALUES:
-        for suffix in STAT_NAMES:
-            exprs.append(trunc_int(STATISTICS[STRICT_STATS[suffix]](F.col(v), None)).alias(f"{v}_{suffix}"))
-    for v in DAILY_VALUES:
-        for t in range(3):
-            exprs.append(trunc_int(F.max(F.when(F.col("time") == t, F.col(v)))).alias(f"{v}_time{t}"))
-    exprs += [
-        F.first("scale").alias("scale"),
-        trunc_int(F.max(_cap_positive(F.col("Metamizol")))).alias("Metamizol"),
-        trunc_int(F.max(_cap_positive(F.col("Ibuprofen")))).alias("Ibuprofen"),
-        trunc_int(F.max(_cap_positive(F.col("Paracetamol")))).alias("Paracetamol"),
-        trunc_int(F.max(_cap_positive(F.col("Infusion")))).alias("Infusion"),
-        trunc_int(F.max(row_max(F.col("Erbrechen"), F.col("Vomex")))).alias("PONV"),
-    ]
-    daily = rows.groupBy("ID", "day").agg(*exprs)
-    ordered = ["ID", "day", "scale"] + [f"{v}_{s}" for v in DAILY_VALUES for s in STAT_NAMES]
-    ordered += [f"{v}_time{t}" for v in DAILY_VALUES for t in range(3)] + EXPOSURES
-    return daily.select(*ordered)
+    slots, days = slot_records(ingest), day_records(ingest)
+    records = []
+    for i, day in enumerate(days):
+        of_day = [{**s, "Dipi": bolus_count(s["Dipi"], s["Dipi_repeat"])} for s in slots[SLOTS * i : SLOTS * (i + 1)]]
+        flags = {name: _cap_positive(day[name]) for name in ("Metamizol", "Ibuprofen", "Paracetamol", "Infusion")}
+        flags["PONV"] = row_max(day["Erbrechen"], day["Vomex"])
+        records.append({"day": day["day"], **{v: _doubles([s[v] for s in of_day]) for v in DAILY_VALUES}, **flags})
+    rows = explode_records(ingest, ["ID", assigned_scale(ingest).alias("scale")], records)
+    flat = flatten_arrays(rows, ["ID", "day", "scale", *EXPOSURES], DAILY_VALUES, range(SLOTS), strict=True, level_prefix="time")
+    ordered = [f"{v}_{s}" for v in DAILY_VALUES for s in STAT_NAMES]
+    ordered += [f"{v}_time{t}" for v in DAILY_VALUES for t in range(SLOTS)] + EXPOSURES
+    return flat.selectExpr("ID", "day", "scale", *[f"try_cast(`{c}` AS INT) AS `{c}`" for c in ordered])
 
 
 def score_panel_filled(slots: DataFrame) -> DataFrame:
@@ -118,63 +122,54 @@ def fluids_scaled(fluids: DataFrame) -> DataFrame:
     return scaled.select("ID", "day", "Trinkmenge", "Infusion", "TotalFluids")
 
 
-def _baseline_carry(ingest: DataFrame, imputed: bool) -> dict[str, Column]:
-    """Baseline attributes as ``NR_`` expressions over the export row; with
-    ``imputed`` a gap takes the column mean (a one-row summary)."""
-    from panelframe.plans.export import BASELINE_COLUMNS, _num
-
-    kept = {src: dst for src, dst in BASELINE_COLUMNS.items() if dst not in OUTCOME_SUMMARIES and src in ingest.columns}
-    values = {dst: trunc_int(_num(ingest, src)) for src, dst in kept.items()}
-    if imputed:
-        means = ingest.agg(*[F.avg(v).alias(f"_m{i}") for i, v in enumerate(values.values())]).first()
-        values = {dst: F.coalesce(v.cast("double"), F.lit(means[f"_m{i}"]).cast("double")) for i, (dst, v) in enumerate(values.items())}
-    return {"NR_" + BASELINE_RENAMES.get(dst, dst): trunc_int(v) for dst, v in values.items()}
-
-
-def entity_features(ingest: DataFrame, imputed: bool = False) -> DataFrame:
+def entity_features(ingest: DataFrame, imputed: bool = False, prune_above: float | None = None) -> DataFrame:
     """One wide feature row per surgery (with its scale): every slot cell,
     the five statistics per day and overall for each score and the opioid
     flag, the daily exposure flags with their statistics, and the baseline.
 
-    ``imputed=False`` keeps gaps and uses strict extremes.  ``imputed=True``
-    fills score gaps within each child, treats a missing dose and missing
-    exposures as 0 and fills the baseline with column means.  Values are
-    truncated to integers.  No column is pruned: a data-dependent schema
-    would not be stable across runs.
+    ``imputed=False`` keeps gaps, uses strict extremes and also covers retests
+    and repeat doses.  ``imputed=True`` fills score gaps within each child,
+    treats a missing dose and missing exposures as 0 and fills the baseline
+    with column means.  Values are truncated to integers.
+
+    ``prune_above`` drops the columns with more than this percentage of
+    missing or zero values.  By default none is dropped, as a schema that
+    depends on the data would not be stable across runs.
 
-    The whole row is one ``groupBy(ID)`` over the slot panel, which carries
-    its day's measures and the surgery's baseline: no joins, and no shuffle
-    beyond the export's deduplication (the panel keeps its ID partitioning).
+    A surgery is one row from beginning to end, so nothing is shuffled beyond
+    the export's deduplication.
     """
-    values = ["kuss", "faces", "ppmd", "Dipi"]
-    carry = _baseline_carry(ingest, imputed)
-    nr_names = list(carry)
-    panel = slot_panel(ingest, with_day_measures=True, carry=[v.alias(n) for n, v in carry.items()]).withColumn("Dipi", _cap_positive(F.col("Dipi")))
-    if imputed:
-        panel = fill_down_up(panel, ["ID"], ["day", "time"], ["ppmd", "kuss", "faces"]).withColumn("Dipi", F.coalesce(F.col("Dipi"), F.lit(0)))
-    flags = {
-        "Metamizol": _flag(F.col("Metamizol")),
-        "Ibuprofen": _flag(F.col("Ibuprofen")),
-        "Paracetamol": _flag(F.col("Paracetamol")),
-        "Infusion": _flag(F.col("Infusion")),
-        "PONV": row_max(_flag(F.col("Erbrechen")), _flag(F.col("Vomex"))),
+    scores = ["kuss", "faces", "ppmd"]
+    values = [*scores, "Dipi"] if imputed else [*scores, "Dipi", "kuss_repeat", "faces_repeat", "Dipi_repeat"]
+    slots = [{**s, "Dipi": _cap_positive(s["Dipi"])} for s in slot_records(ingest)]
+    days = [
+        {name: _flag(day[name]) for name in ("Metamizol", "Ibuprofen", "Paracetamol", "Infusion")}
+        | {"PONV": row_max(_flag(day["Erbrechen"]), _flag(day["Vomex"]))}
+        for day in day_records(ingest)
+    ]
+    baseline = {
+        "NR_" + BASELINE_RENAMES.get(name, name): trunc_int(number_column(ingest, source))
+        for source, name in BASELINE_COLUMNS.items()
+        if name not in OUTCOME_SUMMARIES and source in ingest.columns
     }
+    rows = ingest.select(
+        "ID",
+        assigned_scale(ingest).alias("scale"),
+        *[_doubles([s[v] for s in slots]).alias(v) for v in values],
+        *[_doubles([d[v] for d in days]).alias(v) for v in EXPOSURES],
+        *[c.alias(name) for name, c in baseline.items()],
+    )
     if imputed:
-        flags = {k: F.coalesce(v, F.lit(0)) for k, v in flags.items()}
-    panel = panel.withColumns({f"_x_{k}": v for k, v in flags.items()})
-    exprs = [F.first("scale").alias("scale"), *[F.first(n).alias(n) for n in nr_names]]
-    exprs += cell_feature_exprs("day", "time", values, list(STUDY_DAYS), [0, 1, 2], strict=not imputed, level_prefix="day_")
-    day_row = F.col("time") == 0
-    stats = STRICT_STATS if not imputed else {"min": "min", "median": "median", "max": "max", "sum": "sum", "range": "range"}
-    for name in EXPOSURES:
-        v = F.when(day_row, F.col(f"_x_{name}"))
-        for d in STUDY_DAYS:
-            exprs.append(F.max(F.when(day_row & (F.col("day") == d), F.col(f"_x_{name}"))).alias(f"{name}_day{d}"))
-        for suffix, stat in stats.items():
-            exprs.append(STATISTICS[stat](v, F.when(day_row, F.lit(1))).alias(f"{name}_{suffix}"))
-    flat = panel.groupBy("ID").agg(*exprs)
-    typed = flat.select("ID", "scale", *[trunc_int(q(c)).alias(c) for c in flat.columns if c not in ("ID", "scale")])
-    return order_feature_columns(typed, ["ID", "scale"], ["kuss", "faces", "ppmd", "Dipi", "Meta", "Para", "Ibu", "Infusion", "PONV", "NR_"])
+        # The means need a pass of their own: keep the narrow rows instead of reading the export twice.
+        rows = impute_mean(cut_lineage(rows), list(baseline))
+        rows = rows.withColumns({v: filled_down_up(F.col(v), len(slots)) for v in scores})
+        rows = rows.withColumns({v: F.transform(v, lambda x: F.coalesce(x, F.lit(0.0))) for v in ["Dipi", *EXPOSURES]})
+    keep = ["ID", "scale", *baseline]
+    flat = flatten_arrays(rows, [*keep, *EXPOSURES], values, STUDY_DAYS, range(SLOTS), strict=not imputed, level_prefix="day_")
+    flat = flatten_arrays(flat, [c for c in flat.columns if c not in EXPOSURES], EXPOSURES, STUDY_DAYS, strict=not imputed)
+    typed = flat.selectExpr("ID", "scale", *[f"try_cast(`{c}` AS INT) AS `{c}`" for c in flat.columns if c not in ("ID", "scale")])
+    table = order_feature_columns(typed, ["ID", "scale"], ["kuss", "faces", "ppmd", "Dipi", "Meta", "Para", "Ibu", "Infusion", "PONV", "NR_"])
+    return table if prune_above is None else prune_by_percent(cut_lineage(table), prune_above)
 
 
 def _flag(c: Column) -> Column:
@@ -191,7 +186,7 @@ def run_slot_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_features(slot_panel(load_ingest(spark, data_dir), with_day_measures=True))
+    return daily_features(load_ingest(spark, data_dir))
 
 
 def run_score_panel_filled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -140,7 +140,7 @@ def test_entity_features_agree_with_daily_tables(spark, small_dir):
 
     ingest = export.load_ingest(spark, small_dir)
     wide = features.entity_features(ingest, imputed=False)
-    daily = features.daily_features(export.slot_panel(ingest, with_day_measures=True))
+    daily = features.daily_features(ingest)
     exposures = export.daily_exposures_from_panel(export.day_panel(ingest))
     assert wide.count() == ingest.count()
     for d in (0, 1, 2, 3):

@@ -21,7 +21,7 @@ from panelframe.operators.cleaning import (
     retest_delta,
 )
 from panelframe.operators.columns import clean_names, rename_columns, rewrite_names, select_columns
-from panelframe.operators.features import flatten_levels
+from panelframe.operators.features import filled_down_up, flatten_arrays, flatten_levels
 from panelframe.operators.relational import anti_join, bind_rows_tagged, full_join, keep_groups_with_levels, left_join
 from panelframe.operators.reshape import pivot_longer, pivot_wider
 
@@ -157,3 +157,21 @@ def test_top_fraction_counts_null_rows_and_long_casts_keep_digits(spark):
     assert [r.v for r in fill_down_up(df.withColumn("k", F.lit(1)), ["k"], ["i"], ["v"]).orderBy("i").collect()] == [3, 3, 3, 3, 5, 5]
     big = spark.createDataFrame([("9007199254740993",), ("1.9",), ("x",)], "t string")
     assert [r[0] for r in big.select(lenient_cast("t", "long")).collect()] == [9007199254740993, 1, None]
+
+
+def test_flatten_arrays_gives_cells_and_statistics_per_level(spark):
+    df = spark.createDataFrame([(1, [4.0, 1.0, None, 3.0]), (2, [None] * 4)], "id int, y array<double>")
+    one, none = (r.asDict() for r in flatten_arrays(df, ["id"], ["y"], [0, 1], ["a", "b"], strict=True).orderBy("id").collect())
+    assert (one["y_0_a"], one["y_0_b"], one["y_1_a"], one["y_1_b"]) == (4, 1, None, 3)
+    assert [one[f"y_{s}_day0"] for s in ("min", "median", "max", "sum", "range")] == [1, 2.5, 4, 5, 3]
+    # A missing value voids the strict extremes and the range, not the median and the sum.
+    assert [one[f"y_{s}_day1"] for s in ("min", "median", "max", "sum", "range")] == [None, 3, None, 3, None]
+    assert [one[f"y_{s}"] for s in ("min", "median", "max", "sum", "range")] == [None, 3, None, 8, None]
+    assert [none[f"y_{s}"] for s in ("min", "median", "max", "sum", "range")] == [None, None, None, 0, None]
+    lenient = flatten_arrays(df, ["id"], ["y"], [0, 1, 2, 3]).orderBy("id").first()
+    assert (lenient["y_day0"], lenient["y_min"], lenient["y_max"], lenient["y_range"]) == (4, 1, 4, None)
+
+
+def test_filled_down_up_takes_the_value_before_then_the_one_after(spark):
+    df = spark.createDataFrame([([None, 2.0, None, 5.0],), ([None] * 4,)], "y array<double>")
+    assert [r[0] for r in df.select(filled_down_up(F.col("y"), 4)).collect()] == [[2, 2, 2, 5], [None] * 4]

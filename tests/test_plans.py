@@ -36,10 +36,11 @@ def test_export_jobs_shuffle_once(spark, small_dir, job):
     assert "BatchEvalPython" not in plan
 
 
-def test_entity_features_is_one_aggregate(spark, small_dir):
-    plan = _plan(features.entity_features(export.load_ingest(spark, small_dir)))
+@pytest.mark.parametrize("table", [features.daily_features, features.entity_features])
+def test_features_come_from_the_row_itself(spark, small_dir, table):
+    plan = _plan(table(export.load_ingest(spark, small_dir)))
     assert _shuffles(plan) == 1
-    assert "BroadcastExchange" not in plan and "Join" not in plan
+    assert "BroadcastExchange" not in plan and "Join" not in plan and "Aggregate" not in plan
 
 
 def test_workbook_cleaning_shuffles_once(spark, small_dir):
