@@ -15,6 +15,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Prefix sums split every group into 2**RANGE_BITS ranges of its hashed key.
 RANGE_BITS = 12
 
+#: Up to this many ids (some 60 MB in memory) are sent to every executor.
+BROADCAST_IDS = 2_000_000
+
 
 def settle(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
@@ -28,6 +31,17 @@ def settle(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """The rows of ``docs`` whose doc_id is among ``ids`` (doc_id); with ``left_anti`` the others.
+
+    The ids are written and counted first.  If they are few, they go to the texts;
+    otherwise both sides are shuffled.
+    """
+    ids = settle(ids.distinct(), "ids")
+    few = ids.count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
+
+
 def hashed_key(*columns: Column) -> Column:
     """A uniformly distributed key from 0 to 2**63 - 1 made from ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)

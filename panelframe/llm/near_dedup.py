@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm.common import settle
+from panelframe.llm.common import by_ids, settle
 from panelframe.llm.components import components
 from panelframe.llm.textbytes import chunks, mix, shingles
 from panelframe.session import read_table
@@ -121,10 +121,8 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, k: int, perce
         .mapInArrow(alike(percent / 100), "a long, b long"),
         "likely-pairs",
     )
-    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = settle(
-        docs.select("doc_id", "text").join(needed, "doc_id", "left_semi").mapInArrow(shingle_sets(k), "node long, content array<long>"), "shingle-sets"
-    )
+    needed = likely.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = settle(by_ids(docs.select("doc_id", "text"), needed).mapInArrow(shingle_sets(k), "node long, content array<long>"), "shingle-sets")
     common = F.size(F.array_intersect("set_of_a", "set_of_b"))
     return (
         likely.join(sets.toDF("b", "set_of_b"), "b")
@@ -202,8 +200,8 @@ def links_in_large_groups(led: DataFrame, nodes: DataFrame, docs: DataFrame, k:
     """
     sketched = in_blocks(led, nodes.select("node", F.col("sketch").alias("content")))
     kept = settle(sketched.groupBy("leader", "row", "column").applyInArrow(hopeful(percent / 100), "leader long, node long").distinct(), "hopeful-nodes")
-    wanted = kept.select(F.col("node").alias("doc_id")).distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(shingle_sets(k), "node long, content array<long>").dropDuplicates(["node"])
+    wanted = kept.select(F.col("node").alias("doc_id"))
+    sets = by_ids(docs, wanted).mapInArrow(shingle_sets(k), "node long, content array<long>").dropDuplicates(["node"])
     full = in_blocks(led.join(kept, ["leader", "node"], "left_semi"), sets)
     return full.groupBy("leader", "row", "column").applyInArrow(linked(percent), "a long, b long").distinct()
 
@@ -282,7 +280,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, the one with the smallest doc_id, of each group of near duplicates."""
     dropped = near_duplicates(docs, k, percent).filter("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return by_ids(docs, dropped, "left_anti").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
