@@ -1,40 +1,61 @@
-"""Remove passages that repeat across documents, found as overlapping windows of three lines."""
+"""Remove passages that repeat across documents, found as overlapping windows of three units: lines, or the sentences of long lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.llm.common import settle
 from panelframe.session import read_table
 
-#: Lines per window.
+#: Units per window.
 WINDOW = 3
+#: Lines with more characters than this are cut at sentence ends.
+LONG_LINE = 200
+#: A sentence ends here if some 20 characters without another end come before.  Abbreviations and
+#: very short sentences stay with what follows, and only the text right before a place decides on it.
+SENTENCE_END = (
+    r"""(?<=\s)(?=\S)(?<=[.!?]["'”»)]?\s)(?<=[^.!?\s][^.!?]{19,24}[.!?]["'”»)]?\s)"""
+    r"""|(?<=[。！？])(?=\S)(?<=[^。！？\s]{10}[。！？])"""
+)
 
 
-def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Positions of the lines to remove: (doc_id, text_key, removed), for documents that have any.
+def text_units(text: str) -> Column:
+    """The units of the column ``text`` in order, as (line, unit): short lines whole, long ones sentence by sentence."""
+    return F.flatten(
+        F.transform(
+            F.split(text, "\n"),
+            lambda line, i: F.transform(
+                F.when(F.length(F.trim(line)) > LONG_LINE, F.split(line, SENTENCE_END)).otherwise(F.array(line)),
+                lambda unit: F.struct(i.alias("line"), unit.alias("unit")),
+            ),
+        )
+    )
+
+
+def repeated_units(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Positions of the units to remove: (doc_id, text_key, removed), for documents that have any.
 
-    Only lines with a word count; blank ones may stand between them.  A window
-    is ``window`` such lines in a row, compared without blanks at their ends.
-    Its first occurrence, by doc_id (null last) and position, stays.  The lines
+    Only units with a word count; blank lines may stand between them.  A window
+    is ``window`` such units in a row, compared without blanks at their ends.
+    Its first occurrence, by doc_id (null last) and position, stays.  The units
     of all later ones are removed, merged where they overlap, so at least one
-    copy of every line survives.  Rows equal in doc_id and text are one document.
+    copy of every unit survives.  Rows equal in doc_id and text are one document.
     """
-    lines = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.struct(F.trim(line).alias("line"), i.alias("at"))),
-        lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"),
+    units = F.filter(
+        F.transform(text_units("text"), lambda x, i: F.struct(F.trim(x["unit"]).alias("unit"), i.alias("at"))),
+        lambda x: x["unit"].rlike(r"[^\x20\x09-\x0D]"),
     )
     windows = F.transform(
-        F.sequence(F.lit(1), F.size("lines") - (window - 1)),
+        F.sequence(F.lit(1), F.size("units") - (window - 1)),
         lambda i: F.struct(
-            F.xxhash64(*[F.element_at("lines", i + j)["line"] for j in range(window)]).alias("hash"),
-            F.transform(F.slice("lines", i, window), lambda x: x["at"]).alias("covers"),
+            F.xxhash64(*[F.element_at("units", i + j)["unit"] for j in range(window)]).alias("hash"),
+            F.transform(F.slice("units", i, window), lambda x: x["at"]).alias("covers"),
         ),
     )
     rows = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
-        .filter(F.size("lines") >= window)
+        docs.select("doc_id", F.xxhash64("text").alias("text_key"), units.alias("units"))
+        .filter(F.size("units") >= window)
         .select("doc_id", "text_key", F.explode(windows).alias("w"))
         .select("w.hash", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", F.col("w.covers").alias("covers")).alias("place"))
     )
@@ -49,17 +70,20 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with the text freed of repeated passages, and ``removed``, the positions of the removed lines.
+    """``docs`` (doc_id, text, ...) with the text freed of repeated passages, and ``removed``, the positions of the removed units.
 
-    Null and short texts stay as they are.  All other columns are carried along,
+    Positions count the units of :func:`text_units` from 0.  A line goes when all
+    of its units do.  Null and short texts stay as they are.  All other columns are carried along,
     whatever their names; an input column called ``removed`` is replaced.
     """
-    removed = repeated_lines(docs, window).toDF("_doc_id", "_text_key", "_removed")
+    removed = repeated_units(docs, window).toDF("_doc_id", "_text_key", "_removed")
     same = docs["doc_id"].eqNullSafe(removed["_doc_id"]) & (F.xxhash64(docs["text"]) == removed["_text_key"])
-    kept = F.filter(
-        F.transform(F.split("text", "\n"), lambda line, i: F.when(~F.array_contains("_removed", i), line)), lambda line: line.isNotNull()
+    kept = F.filter(F.transform(text_units("text"), lambda x, i: F.when(~F.array_contains("_removed", i), x)), lambda x: x.isNotNull())
+    line_before = F.concat(F.array(F.lit(None).cast("int")), F.transform(kept, lambda x: x["line"]))
+    joined = F.zip_with(
+        kept, line_before, lambda x, before: F.when(before.isNull() | (before == x["line"]), x["unit"]).otherwise(F.concat(F.lit("\n"), x["unit"]))
     )
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(joined, ""))
     columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
     return docs.join(removed, same, "left").select(*columns, F.coalesce("_removed", F.array().cast("array<int>")).alias("removed"))
 
@@ -67,7 +91,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document or passage already has.
 
-    Returns doc_id, text, removed (positions of the removed lines, from 0) and n_removed.
+    Returns doc_id, text, removed (positions of the removed units, from 0) and n_removed.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return without_repeats(docs).withColumn("n_removed", F.size("removed"))

@@ -128,3 +128,14 @@ def test_line_dedup_keeps_odd_rows_and_columns(documents, odd_rows):
     cleaned = line_dedup.without_repeats(docs)
     assert cleaned.columns == [*docs.columns, "removed"]
     assert sorted(map(str, cleaned.drop("removed").collect())) == sorted(map(str, docs.collect()))
+
+
+def test_repeated_passage_inside_a_paragraph_goes(documents):
+    """The texts are made up: invented sentences, of which six in a row (60 words) stand in two different paragraphs."""
+    sentence = lambda name: " ".join(f"{name}word{i}" for i in range(10)) + ". "
+    passage = "".join(map(sentence, "abcdef"))
+    first, second = sentence("u") + passage + sentence("v"), sentence("x") + passage + sentence("y")
+    cleaned = line_dedup.without_repeats(documents((1, first), (2, "Title\n" + second + "\nend"), (3, sentence("z") * 2)))
+    found = {r.doc_id: (r.text, r.removed) for r in cleaned.collect()}
+    assert found[1] == (first, []) and found[3] == (sentence("z") * 2, [])
+    assert found[2] == ("Title\n" + sentence("x") + sentence("y") + "\nend", [2, 3, 4, 5, 6, 7])
