@@ -16,8 +16,6 @@ from panelframe.session import read_table
 
 SHARDS = 16
 ROUNDS = 3
-#: A group of linked documents larger than this part of a shard is moved in pieces.
-PIECES_PER_SHARD = 4
 
 
 def accepted_shares(flows: np.ndarray, load: np.ndarray, quota: np.ndarray) -> np.ndarray:
@@ -74,16 +72,16 @@ def assign_shards(rows: DataFrame, n_shards: int = SHARDS, rounds: int = ROUNDS)
 
     ``hub`` names what links a row with others, ``key`` is a hashed key.  Slots
     number the rows of a shard from 0 without gaps.  Rows that find their shard
-    full, and rows without neighbours, take the slots that are still free.
+    full, and rows without neighbours, take the slots that are still free.  Only
+    a group that is larger than a shard is moved in pieces, as few as can be.
     """
     sizes = rows.groupBy("hub").agg(F.count("*").alias("_copies"))
     total = rows.count()
     quota = np.full(n_shards, total // n_shards) + (np.arange(n_shards) < total % n_shards)
-    piece = max(1, total // (n_shards * PIECES_PER_SHARD))
-    shared = sizes.filter("_copies > 1").withColumn("_pieces", F.ceil(F.col("_copies") / piece))
+    shared = sizes.filter("_copies > 1").withColumn("_pieces", F.ceil(F.col("_copies") / max(1, int(quota.max()))))
     marked = settle(
         rows.join(shared, "hub", "left")
-        .withColumn("hub", F.when(F.col("_pieces") > 1, F.xxhash64("hub", F.pmod("key", "_pieces"))).otherwise(F.col("hub")))
+        .withColumn("hub", F.when(F.col("_pieces") > 1, F.xxhash64("hub", F.pmod(F.xxhash64("key"), "_pieces"))).otherwise(F.col("hub")))
         .withColumn("_one", F.lit(1))
         .drop("_pieces"),
         "shard-rows",

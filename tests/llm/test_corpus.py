@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +69,14 @@ def test_shards_are_even_and_keep_groups_together(spark, copies):
         assert sum(len(h) > 1 for h in homes.values()) < 15
 
 
+@pytest.mark.parametrize(("copies", "most"), [(62, 1), (100, 1), (240, 2)])
+def test_large_groups_take_as_few_shards_as_they_need(spark, copies, most):
+    rows = spark.range(1003).select("id", F.when(F.col("id") < copies, -1).otherwise(F.col("id")).alias("hub"), hashed_key(F.col("id")).alias("key"))
+    shards = Counter(r.shard for r in sharding.assign_shards(rows, 8).collect() if r.id < copies)
+    assert sum(n for _, n in shards.most_common(most)) >= 0.9 * copies
+    assert most > 1 or len(shards) == 1
+
+
 def test_shards_of_few_rows(spark):
     rows = spark.range(3).select(F.lit(1).cast("long").alias("hub"), hashed_key(F.col("id")).alias("key"))
     assert sorted(r.slot for r in sharding.assign_shards(rows, 8).collect()) == [0, 0, 0]
