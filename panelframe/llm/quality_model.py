@@ -155,10 +155,14 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score ``threshold`` or more, with all their columns.
 
-    The rejected documents are the smaller part, so they are what is joined.
+    The rejected documents are the smaller part, so they are what is joined, by
+    doc_id and text: ids may be missing or shared by different texts.
     """
-    rejected = score_quality(docs, labels).filter(F.col("score") < threshold).select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    scored = keyed.mapInArrow(score(*fit_quality(docs, labels), 2), "_rejected long, _text_key long, score double")
+    rejected = scored.filter(F.col("score") < threshold).drop("score")
+    same = docs["doc_id"].eqNullSafe(rejected["_rejected"]) & (F.xxhash64(docs["text"]) == rejected["_text_key"])
+    return docs.join(rejected, same, "left_anti")
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,15 @@ def test_held_out_accuracy(corpus, documents, odd_rows, scores, column, threshol
     assert right / unseen.count() > 0.95
 
 
+def test_a_rejected_text_takes_no_other_with_it(corpus, documents):
+    """Made-up texts: good prose and symbol junk, without an id or with the same one."""
+    docs, labels = corpus
+    good, junk = "tarimo lenos rimo talen osta " * 12, "tarimo%%% lenos&&& rimo%%% talen&&& osta%%% " * 12
+    odd = documents((None, good), (None, junk), (90_000, good), (90_000, junk))
+    kept = quality_model.keep_good(docs.unionByName(odd), labels).filter("doc_id is null or doc_id = 90000")
+    assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == [(-1, good), (90_000, good)]
+
+
 def test_classifiers_without_labels(corpus, documents, odd_rows):
     docs, none = documents(*odd_rows), corpus[1].limit(0)
     for scores in (quality_model.score_quality, toxicity.score_toxicity):
