@@ -1,17 +1,23 @@
-"""Feature relevance on the per-surgery feature table.
+"""Feature relevance on the per-surgery feature tables.
 
-The feature table here is the mean-imputed baseline (nine ``NR_``
-attributes per surgery), the table the study joined to every feature row.
+Feature selection and the relevance matrix read every feature of the imputed
+table, one pain scale at a time, as a surgery has scores on one scale only.  The
+matrix reduction reads the mean-imputed baseline (nine ``NR_`` attributes).
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelframe.operators.forests import boruta, impute_forest, relevance_matrix
 from panelframe.operators.models import correlation_matrix, reduce_matrix
+from panelframe.operators.reshape import q
 from panelframe.plans.export import baseline_table, load_ingest
-from panelframe.plans.features import baseline_features
+from panelframe.plans.features import baseline_features, entity_features
 from panelframe.session import cut_lineage
 
 # Share of features kept by the matrix reduction.
@@ -54,11 +60,28 @@ def run_forest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute_forest(base, cols, "ID", trees=FOREST_TREES, max_iter=IMPUTATION_SWEEPS, depth=FOREST_DEPTH)
 
 
+def for_each_scale(table: DataFrame, job: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """The results of ``job`` (rows, features) for the surgeries of every scale in ``table``, with the scale in front.
+
+    Features are the columns that have any value on that scale.
+    """
+    columns = [c for c in table.columns if c not in ("ID", "scale")]
+    filled = table.groupBy("scale").agg(*[F.count(q(c)).alias(c) for c in columns]).orderBy("scale").collect()
+    parts = []
+    for row in filled:
+        features = [c for c in columns if row[c]]
+        part = table.filter(F.col("scale").eqNullSafe(F.lit(row["scale"]))).select("ID", *map(q, features))
+        parts.append(job(part, features).select(F.lit(row["scale"]).cast("string").alias("scale"), "*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def run_boruta_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = feature_table(spark, data_dir)
-    return boruta(table, BORUTA_TARGET, feature_names(table), "ID", max_runs=BORUTA_RUNS, trees=FOREST_TREES, depth=FOREST_DEPTH)
+    table = cut_lineage(entity_features(load_ingest(spark, data_dir), imputed=True))
+    return for_each_scale(
+        table, lambda part, features: boruta(part, BORUTA_TARGET, features, "ID", max_runs=BORUTA_RUNS, trees=FOREST_TREES, depth=FOREST_DEPTH)
+    )
 
 
 def run_feature_relevance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = feature_table(spark, data_dir)
-    return relevance_matrix(table, feature_names(table), "ID", max_runs=BORUTA_RUNS, trees=FOREST_TREES)
+    table = cut_lineage(entity_features(load_ingest(spark, data_dir), imputed=True))
+    return for_each_scale(table, lambda part, features: relevance_matrix(part, features, "ID", max_runs=BORUTA_RUNS, trees=FOREST_TREES))

@@ -152,3 +152,17 @@ def test_entity_features_agree_with_daily_tables(spark, small_dir):
     imputed = features.entity_features(ingest, imputed=True)
     assert imputed.where(F.col("NR_Weight").isNull()).count() == 0
     assert imputed.where(F.col("Metamizol_sum").isNull()).count() == 0
+
+
+def test_feature_selection_reads_every_feature_of_each_scale(spark, small_dir, monkeypatch):
+    from panelframe.plans import relevance
+
+    monkeypatch.setattr(relevance, "BORUTA_RUNS", 1)
+    monkeypatch.setattr(relevance, "FOREST_TREES", 2)
+    found = {}
+    for r in relevance.run_boruta_feature_selection(spark, small_dir).collect():
+        found.setdefault(r.scale, set()).add(r.predictor)
+    kinds = {"kuss", "faces", "ppmd", "Dipi", "Metamizol", "Ibuprofen", "Paracetamol", "Infusion", "PONV", "NR"}
+    assert {scale: {p.split("_")[0] for p in names} for scale, names in found.items()} == {"KUSS": kinds, "FACES": kinds}
+    # Only the sums of the other scale have values: they are 0.
+    assert "kuss_0_0" in found["KUSS"] - found["FACES"] and "faces_0_0" in found["FACES"] - found["KUSS"]
