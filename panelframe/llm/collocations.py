@@ -24,9 +24,9 @@ LONGEST = 4
 LEAST = 30
 TOP = 2000
 #: Words are cut from about this many bytes of text at once.
-BLOCK = 4_000_000
-#: Bits of the filter for word pairs; it takes 32 MB whatever the size of the corpus.
-FILTER_BITS = 28
+BLOCK = 1_500_000
+#: Bits of the filter for word pairs; it takes 16 MB whatever the size of the corpus.
+FILTER_BITS = 27
 #: Bits of one value of Spark's bitmap functions.
 _BITMAP = 32_768
 #: Counts in products that may pass 64 bits.

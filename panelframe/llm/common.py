@@ -19,6 +19,10 @@ RANGE_BITS = 12
 BROADCAST_IDS = 2_000_000
 
 
+#: A key is joined by broadcast if it holds more than this fraction of all rows, so there are at most so many such keys.
+HOT_KEYS = 10_000
+
+
 def settle(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared folder and read it back.
 
@@ -42,6 +46,18 @@ def by_ids(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
 
 
+def join_hot(rows: DataFrame, table: DataFrame, keys: list[str], count: str) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row per key and in ``count`` how many ``rows`` have that key.
+
+    A few keys may hold most of the rows.  They are sent to the rows instead of
+    being gathered in one task.  Null keys match nothing.
+    """
+    total = table.agg(F.sum(count)).first()[0] or 0
+    hot = table.filter(F.col(count) > total / HOT_KEYS)
+    others = rows.join(F.broadcast(hot.select(*keys)), keys, "left_anti")
+    return rows.join(F.broadcast(hot), keys).unionByName(others.join(table, keys))
+
+
 def hashed_key(*columns: Column) -> Column:
     """A uniformly distributed key from 0 to 2**63 - 1 made from ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)
