@@ -41,9 +41,15 @@ def word_blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.nda
 
     Blocks end between pieces, so a long text does not make a long block.
     """
+    some = max(batch.num_rows * 4 * BLOCK // max(batch.nbytes, 1), 1)
+    for rows in (batch.slice(i, some) for i in range(0, batch.num_rows, some)):
+        yield from _blocks_by_language(rows)
+
+
+def _blocks_by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     for lang in batch.column("lang").unique().to_pylist():
-        texts = batch.column("text").cast(pa.binary()).filter(pc.equal(batch.column("lang"), lang)).to_pylist()
-        data = b"\n".join(texts).translate(_PLAIN)
+        own = batch.column("text").filter(pc.equal(batch.column("lang"), lang)).cast(pa.binary())
+        data = b"\n".join(own.to_pylist()).translate(_PLAIN)
         at = 0
         while at < len(data):
             end = data.find(b"\n", at + BLOCK)
