@@ -1,4 +1,7 @@
-"""Remove passages that repeat across documents, found as overlapping windows of three units: lines, or the sentences of long lines."""
+"""Remove passages that repeat across documents, found as overlapping windows of three units: lines, cut at sentence ends.
+
+A passage is found whether it stands in lines of its own or inside a paragraph.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +13,6 @@ from panelframe.session import read_table
 
 #: Units per window.
 WINDOW = 3
-#: Lines with more characters than this are cut at sentence ends.
-LONG_LINE = 200
 #: A sentence ends here if some 20 characters without another end come before.  Abbreviations and
 #: very short sentences stay with what follows, and only the text right before a place decides on it.
 SENTENCE_END = (
@@ -20,13 +21,13 @@ SENTENCE_END = (
 )
 
 
-def text_units(text: str) -> Column:
-    """The units of the column ``text`` in order, as (line, unit): short lines whole, long ones sentence by sentence."""
+def text_units(text: Column) -> Column:
+    """The units of ``text`` in order, as (line, unit): every line sentence by sentence."""
     return F.flatten(
         F.transform(
             F.split(text, "\n"),
             lambda line, i: F.transform(
-                F.when(F.length(F.trim(line)) > LONG_LINE, F.split(line, SENTENCE_END)).otherwise(F.array(line)),
+                F.split(line, SENTENCE_END),
                 lambda unit: F.struct(i.alias("line"), unit.alias("unit")),
             ),
         )
@@ -43,11 +44,13 @@ def repeated_units(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     copy of every unit survives.  Rows equal in doc_id and text are one document.
     """
     units = F.filter(
-        F.transform(text_units("text"), lambda x, i: F.struct(F.trim(x["unit"]).alias("unit"), i.alias("at"))),
+        F.transform(text_units(F.col("text")), lambda x, i: F.struct(F.trim(x["unit"]).alias("unit"), i.alias("at"))),
         lambda x: x["unit"].rlike(r"[^\x20\x09-\x0D]"),
     )
+    # Short texts are told apart here and not by a filter, which Spark would move down and so cut every text twice.
+    starts = F.when(F.size("units") >= window, F.sequence(F.lit(1), F.size("units") - (window - 1)))
     windows = F.transform(
-        F.sequence(F.lit(1), F.size("units") - (window - 1)),
+        starts,
         lambda i: F.struct(
             F.xxhash64(*[F.element_at("units", i + j)["unit"] for j in range(window)]).alias("hash"),
             F.transform(F.slice("units", i, window), lambda x: x["at"]).alias("covers"),
@@ -55,7 +58,6 @@ def repeated_units(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
     rows = (
         docs.select("doc_id", F.xxhash64("text").alias("text_key"), units.alias("units"))
-        .filter(F.size("units") >= window)
         .select("doc_id", "text_key", F.explode(windows).alias("w"))
         .select("w.hash", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", F.col("w.covers").alias("covers")).alias("place"))
     )
@@ -69,6 +71,26 @@ def repeated_units(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     )
 
 
+def _cleaned(docs: DataFrame, window: int) -> DataFrame:
+    """(row, text, removed): every row of ``docs`` as it is, its text freed of repeated passages, and the positions of what went."""
+    removed = repeated_units(docs.select("doc_id", "text"), window)
+    # The columns travel as one value, so that none of them can clash with a name used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    old = F.col("row.text")
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64(old) == F.col("text_key"))
+    kept = F.filter(F.transform(text_units(old), lambda x, i: F.when(~F.array_contains("removed", i), x)), lambda x: x.isNotNull())
+    line_before = F.concat(F.array(F.lit(None).cast("int")), F.transform(kept, lambda x: x["line"]))
+    joined = F.zip_with(
+        kept, line_before, lambda x, before: F.when(before.isNull() | (before == x["line"]), x["unit"]).otherwise(F.concat(F.lit("\n"), x["unit"]))
+    )
+    text = F.when(F.col("removed").isNull(), old).otherwise(F.array_join(joined, ""))
+    return rows.join(removed, same, "left").select("row", text.alias("text"), F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns]
+
+
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` (doc_id, text, ...) with the text freed of repeated passages, and ``removed``, the positions of the removed units.
 
@@ -76,16 +98,12 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     of its units do.  Null and short texts stay as they are.  All other columns are carried along,
     whatever their names; an input column called ``removed`` is replaced.
     """
-    removed = repeated_units(docs, window).toDF("_doc_id", "_text_key", "_removed")
-    same = docs["doc_id"].eqNullSafe(removed["_doc_id"]) & (F.xxhash64(docs["text"]) == removed["_text_key"])
-    kept = F.filter(F.transform(text_units("text"), lambda x, i: F.when(~F.array_contains("_removed", i), x)), lambda x: x.isNotNull())
-    line_before = F.concat(F.array(F.lit(None).cast("int")), F.transform(kept, lambda x: x["line"]))
-    joined = F.zip_with(
-        kept, line_before, lambda x, before: F.when(before.isNull() | (before == x["line"]), x["unit"]).otherwise(F.concat(F.lit("\n"), x["unit"]))
-    )
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(joined, ""))
-    columns = [text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns if c != "removed"]
-    return docs.join(removed, same, "left").select(*columns, F.coalesce("_removed", F.array().cast("array<int>")).alias("removed"))
+    return _cleaned(docs, window).select(*_columns(docs.drop("removed")), "removed")
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Like :func:`without_repeats`, with exactly the columns of ``docs``."""
+    return _cleaned(docs, window).select(*_columns(docs))
 
 
 def run_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,7 +219,11 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
     compared with all nodes of other components that have the same leader.  So no
     link is missed, while the many members of a large group of copies are never
     paired with each other.
+
+    The bands find links from 80% on, so a lower ``percent`` is refused.
     """
+    if percent < 80:
+        raise ValueError("near duplicates need a similarity of 80% or more")
     docs = docs.select("doc_id", "text")
     signed = settle(docs.mapInArrow(signatures(k), SIGNATURE), "signatures")
     sets = (
@@ -280,7 +284,7 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame
 def drop_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, the one with the smallest doc_id, of each group of near duplicates."""
     dropped = near_duplicates(docs, k, percent).filter("doc_id <> component_id").select("doc_id")
-    return by_ids(docs, dropped, "left_anti").select(*docs.columns)
+    return by_ids(docs, dropped, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -130,6 +131,18 @@ def test_line_dedup_keeps_odd_rows_and_columns(documents, odd_rows):
     assert sorted(map(str, cleaned.drop("removed").collect())) == sorted(map(str, docs.collect()))
 
 
+def test_passage_is_found_in_lines_and_in_a_paragraph(documents):
+    """Made-up sentences: the same eight stand in lines of two each in one text, in a paragraph in the others."""
+    names = "abcdefgh"
+    sentence = lambda name: " ".join(f"{name}word{i}" for i in range(9)) + "."
+    lines = "\n".join(sentence(a) + " " + sentence(b) for a, b in zip(names[::2], names[1::2], strict=True))
+    paragraph = " ".join(map(sentence, ["x", *names, "y"]))
+    found = {r.doc_id: r.text for r in line_dedup.without_repeats(documents((1, lines), (2, paragraph), (3, paragraph.replace("xword", "z")))).collect()}
+    assert found[1] == lines
+    assert found[2].split() == (sentence("x") + " " + sentence("y")).split()
+    assert found[3].split() == sentence("x").replace("xword", "z").split()
+
+
 def test_repeated_passage_inside_a_paragraph_goes(documents):
     """The texts are made up: invented sentences, of which six in a row (60 words) stand in two different paragraphs."""
     sentence = lambda name: " ".join(f"{name}word{i}" for i in range(10)) + ". "
@@ -139,3 +152,8 @@ def test_repeated_passage_inside_a_paragraph_goes(documents):
     found = {r.doc_id: (r.text, r.removed) for r in cleaned.collect()}
     assert found[1] == (first, []) and found[3] == (sentence("z") * 2, [])
     assert found[2] == ("Title\n" + sentence("x") + sentence("y") + "\nend", [2, 3, 4, 5, 6, 7])
+
+
+def test_lower_similarity_is_refused(documents):
+    with pytest.raises(ValueError, match="80%"):
+        near_dedup.near_duplicates(documents(), percent=60)
