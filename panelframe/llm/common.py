@@ -58,6 +58,18 @@ def join_hot(rows: DataFrame, table: DataFrame, keys: list[str], count: str) ->
     return rows.join(F.broadcast(hot), keys).unionByName(others.join(table, keys))
 
 
+def map_batches(rows: DataFrame, run, reads: str, added: str = "") -> DataFrame:
+    """``rows`` after the task function ``run``, which reads the column ``reads`` and appends the columns ``added``.
+
+    All other columns have neutral names meanwhile: those with a dot cannot pass
+    through a task function, and none can clash.
+    """
+    plain = rows.toDF(*[c if c == reads else f"_{i}" for i, c in enumerate(rows.columns)])
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema]
+    out = plain.mapInArrow(run, ", ".join([*fields, *([added] if added else [])]))
+    return out.toDF(*rows.columns, *out.columns[len(rows.columns) :])
+
+
 def hashed_key(*columns: Column) -> Column:
     """A uniformly distributed key from 0 to 2**63 - 1 made from ``columns``."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 1)

@@ -19,16 +19,21 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return rows.filter(~held_out() & F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).dropDuplicates(["doc_id"])
 
 
+def sample_ids(labels: DataFrame, most: int) -> DataFrame:
+    """The rows of ``labels`` (doc_id, label) of at most about ``most`` documents of either class, chosen by hash."""
+    counts = dict(labels.groupBy("label").count().collect())
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    share = F.when(F.col("label") == 1, most / max(counts.get(1, 0), 1)).otherwise(most / max(counts.get(0, 0), 1))
+    return labels.filter(draw < share)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
-    """Texts and labels of at most about ``most`` documents of either class, chosen by hash.
+    """Texts and labels of the documents chosen by :func:`sample_ids`.
 
     Only the sample's ids are broadcast and only its texts reach the caller, so
     both are bounded by ``most`` whatever the size of the tables.
     """
-    counts = dict(labels.groupBy("label").count().collect())
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    share = F.when(F.col("label") == 1, most / max(counts.get(1, 0), 1)).otherwise(most / max(counts.get(0, 0), 1))
-    chosen = docs.select("doc_id", "text").join(F.broadcast(labels.filter(draw < share)), "doc_id").toArrow().combine_chunks()
+    chosen = docs.select("doc_id", "text").join(F.broadcast(sample_ids(labels, most)), "doc_id").toArrow().combine_chunks()
     chosen = chosen.sort_by("doc_id")
     return chosen.column("text").combine_chunks(), chosen.column("label").to_numpy()
 

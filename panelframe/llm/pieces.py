@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from panelframe.llm.common import map_batches
 from panelframe.session import read_table
 
 MARK = "▁"
@@ -253,16 +254,14 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file or default_model()).read_bytes())
     docs = _without(docs, "pieces", "n_pieces", "exact")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(encode_batches(model), f"{fields}, pieces array<int>, n_pieces long, exact boolean")
+    return map_batches(docs, encode_batches(model), "text", "pieces array<int>, n_pieces long, exact boolean")
 
 
 def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     """``encoded`` (pieces, ...) with the text of its pieces as ``decoded``; null pieces give an empty text."""
     model = encoded.sparkSession.sparkContext.broadcast(Path(model_file or default_model()).read_bytes())
     encoded = _without(encoded, "decoded")
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode_batches(model), f"{fields}, decoded string")
+    return map_batches(encoded, decode_batches(model), "pieces", "decoded string")
 
 
 def run_piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:

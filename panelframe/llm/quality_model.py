@@ -1,8 +1,8 @@
 """Quality classifier: a linear model on n-gram indicators scaled by how much each n-gram tells the classes apart.
 
-The scales are log ratios of class frequencies counted over all labelled rows.
-A linear hinge-loss model is then fitted on a bounded sample by coordinate
-descent in the dual.
+The scales are log ratios of class frequencies, counted in tasks over a large sample
+of the labelled rows.  A linear hinge-loss model is then fitted on a smaller one by
+coordinate descent in the dual.  Both samples are bounded, so only ids ever travel to the texts.
 """
 
 from __future__ import annotations
@@ -14,12 +14,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.llm.labels import fit_sigmoid, held_out, labelled_sample, training_labels
+from panelframe.llm.common import map_batches
+from panelframe.llm.labels import fit_sigmoid, held_out, labelled_sample, sample_ids, training_labels
 from panelframe.llm.textbytes import Words, chunks, mix, span_hashes
 from panelframe.session import read_table
 
 #: n-grams are hashed to this many indicators; one more is always on.
 FEATURES = 1 << 17
+#: Documents of each class whose n-grams are counted.
+COUNTED = 100_000
 #: Documents of each class that the linear model is fitted on.
 SAMPLE = 5000
 PENALTY, SWEEPS = 1.0, 12
@@ -110,30 +113,29 @@ def sparse_rows(texts: pa.Array, ratios: np.ndarray) -> list[tuple[np.ndarray, n
     return out
 
 
-def score(ratios: np.ndarray, weights: np.ndarray, slope: float, intercept: float, carried: int):
-    """Task function: add a score to record batches whose last column is ``text``; the first ``carried`` columns stay."""
+def scorer(ratios: np.ndarray, weights: np.ndarray, slope: float, intercept: float):
+    """A function that cuts record batches with a column ``text`` into pieces, each with the scores of its rows."""
     product, square = ratios * weights[:-1], ratios**2
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         for piece, words in chunks(batches):
             owner, feature = indicators(words)
             norm = np.sqrt(np.bincount(owner, square[feature], words.n_texts)).clip(1e-9)
             margin = np.bincount(owner, product[feature], words.n_texts) / norm + 0.3 * weights[-1]
-            value = 1 / (1 + np.exp(-np.clip(slope * margin + intercept, -30, 30)))
-            yield pa.record_batch([*piece.columns[:carried], pa.array(value)], [*piece.schema.names[:carried], "score"])
+            yield piece, 1 / (1 + np.exp(-np.clip(slope * margin + intercept, -30, 30)))
 
     return run
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE):
-    """Learn from ``labels`` (doc_id, quality 0/1) of ``docs`` (doc_id, text); returns the arguments of :func:`score`.
+    """Learn from ``labels`` (doc_id, quality 0/1) of ``docs`` (doc_id, text); returns the arguments of :func:`scorer`.
 
-    N-gram statistics cover every labelled row outside the held-out quarter; the
-    weights are fitted on at most ``sample`` documents of each class.  Without
+    N-gram statistics cover at most about ``COUNTED`` documents of each class outside the held-out
+    quarter; the weights are fitted on at most ``sample`` of them.  Without
     labels of both classes every text gets the share of good ones, or 0.5.
     """
     known = training_labels(labels, "quality")
-    ratios = log_ratios(docs.filter(~held_out()).select("doc_id", "text").join(known, "doc_id"))
+    ratios = log_ratios(docs.select("doc_id", "text").join(F.broadcast(sample_ids(known, COUNTED)), "doc_id"))
     counts = dict(known.groupBy("label").count().collect())
     good, total = counts.get(1, 0), sum(counts.values())
     texts, label = labelled_sample(docs, known, sample)
@@ -148,21 +150,28 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE):
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, score) of every row of ``docs``; null and empty texts get the score of a text without n-grams."""
-    model = fit_quality(docs, labels)
-    return docs.select("doc_id", "text").mapInArrow(score(*model, 1), "doc_id long, score double")
+    scored = scorer(*fit_quality(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, value in scored(batches):
+            yield pa.record_batch([piece.column(0), pa.array(value)], ["doc_id", "score"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score ``threshold`` or more, with all their columns.
 
-    The rejected documents are the smaller part, so they are what is joined, by
-    doc_id and text: ids may be missing or shared by different texts.
+    Each row is decided where it is read, so rows that share a doc_id or have none
+    do not affect each other.
     """
-    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    scored = keyed.mapInArrow(score(*fit_quality(docs, labels), 2), "_rejected long, _text_key long, score double")
-    rejected = scored.filter(F.col("score") < threshold).drop("score")
-    same = docs["doc_id"].eqNullSafe(rejected["_rejected"]) & (F.xxhash64(docs["text"]) == rejected["_text_key"])
-    return docs.join(rejected, same, "left_anti")
+    scored = scorer(*fit_quality(docs, labels))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, value in scored(batches):
+            yield piece.filter(pa.array(value >= threshold))
+
+    return map_batches(docs, run, "text")
 
 
 def run_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

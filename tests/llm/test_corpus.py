@@ -143,3 +143,14 @@ def test_pipeline_stages_take_effect(spark, small_dir):
     result = corpus_pipeline.run(spark, small_dir)
     assert result.columns == [*docs.columns, "pieces", "n_pieces", "exact"]
     assert result.filter("not exact").count() == 0
+
+
+def test_pipeline_carries_columns_with_clashing_names(spark, small_dir):
+    extra = ["removed", "_removed", "_doc_id", "a.b", "row", "score", "size"]
+    source = spark.read.parquet(os.path.join(small_dir, "documents.parquet"))
+    docs = source.select("*", *[F.concat(F.lit(c), F.col("doc_id").cast("string")).alias(c) for c in extra])
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.settle(stage(spark, docs, small_dir), "test")
+        assert docs.columns[: len(source.columns) + len(extra)] == [*source.columns, *extra], name
+        right = [F.col(f"`{c}`") == F.concat(F.lit(c), F.col("doc_id").cast("string")) for c in extra]
+        assert docs.count() == docs.filter(F.expr("true") & right[0] & right[1] & right[2] & right[3] & right[4] & right[5] & right[6]).count() > 0, name
