@@ -19,9 +19,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove passages of three or more lines, or sentences of long lines, that an earlier document has."""
-    cleaned = line_dedup.without_repeats(docs)
-    return cleaned.select(*docs.columns)
+    """Remove passages of three or more lines or sentences that an earlier document has."""
+    return line_dedup.remove_repeats(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
