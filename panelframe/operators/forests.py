@@ -7,8 +7,8 @@ loops over columns, sweeps and runs and keeps small summaries.
 * ``impute_forest`` fills gaps column by column, repeatedly (chained
   equations in the manner of missForest, Stekhoven and Buehlmann 2012),
   starting from column means; each sweep is checkpointed to cut lineage.
-  Observed cells never change; imputed cells take the forest's prediction
-  (predictive mean matching is not offered).
+  Observed cells never change; an imputed cell takes the observed value of a row
+  with nearly the same prediction (predictive mean matching, Little 1988).
 * ``boruta`` compares each predictor's importance with that of shuffled
   "shadow" copies of all predictors (Kursa and Rudnicki 2010), counting hits
   over runs and deciding by a Bonferroni-adjusted binomial test.  MLlib gives
@@ -23,7 +23,6 @@ import math
 import random
 import statistics
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
@@ -34,11 +33,37 @@ from panelframe.operators.models import dense_index
 from panelframe.operators.reshape import q
 from panelframe.session import cut_lineage
 
+#: Rows that one task sorts to find donors.
+DONOR_ROWS = 200_000
+
 
 def _forest(label: str, trees: int, depth: int, seed: int) -> RandomForestRegressor:
     return RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="_pred", numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=1.0)
 
 
+def match_donors(rows: DataFrame, value: str, missing: str, prediction: str, key: str, n: int, seed: int) -> DataFrame:
+    """``rows`` with the missing cells of ``value`` taken from donors: rows with an observed value and a close ``prediction``.
+
+    A cell takes the value of the nearest donor below or above it.  Predictions are told apart by a
+    tiny hashed amount first, so of many donors with the same one each is as likely.  The rows are
+    sorted in ranges of about ``DONOR_ROWS``, each with donors of its own, so no task sorts the whole table.
+    """
+    lowest, highest = rows.agg(F.min(prediction), F.max(prediction)).first()
+    jitter = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    rows = rows.withColumn("_near", F.col(prediction) + jitter * max((highest - lowest) * 1e-6, 1e-9))
+    pieces = n // DONOR_ROWS + 1
+    # Ranges begin at a donor; what lies below the first one belongs to its range.
+    limits = sorted(set(rows.where(~F.col(missing)).approxQuantile("_near", [i / pieces for i in range(pieces)], 0.1 / pieces)))[1:]
+    rows = rows.withColumn("_range", sum(((F.col("_near") >= x).cast("int") for x in limits), F.lit(0)))
+    donor = F.last(F.when(~F.col(missing), F.struct("_near", F.col(value).alias("value"))), ignorenulls=True)
+    below = donor.over(Window.partitionBy("_range").orderBy("_near"))
+    above = donor.over(Window.partitionBy("_range").orderBy(F.desc("_near")))
+    distance = [F.abs(F.col(c)["_near"] - F.col("_near")) for c in ("_below", "_above")]
+    nearest = F.when(distance[0] <= distance[1], F.col("_below")["value"]).otherwise(F.coalesce(F.col("_above")["value"], F.col("_below")["value"]))
+    found = rows.withColumn("_below", below).withColumn("_above", above)
+    return found.withColumn(value, F.when(F.col(missing), nearest).otherwise(F.col(value))).drop("_near", "_range", "_below", "_above")
+
+
 def impute_forest(
     df: DataFrame,
     cols: Sequence[str],
@@ -47,33 +72,40 @@ def impute_forest(
     max_iter: int = 10,
     depth: int = 8,
     seed: int = 42,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """Fill every gap of the numeric ``cols`` from forests trained on the
-    other columns; ``key`` identifies rows and is carried unchanged."""
+    other columns; ``key`` identifies rows and is carried unchanged.
+
+    Each filled value is an observed value of its column, so flags stay 0 or 1.
+    Columns in ``exclude`` are filled but predict nothing; a column without any
+    value stays empty."""
     names = list(cols)
     # Work on positional names so any header (dots included) is safe in MLlib.
     cols = [f"_c{i}" for i in range(len(names))]
     base = df.select(q(key).alias("_key"), *[q(n).cast("double").alias(c) for n, c in zip(names, cols)])
     for i, c in enumerate(cols):
         base = base.withColumn(f"_miss{i}", F.col(c).isNull())
-    means = base.agg(*[F.avg(c).alias(c) for c in cols]).first()
-    current = base.withColumns({c: F.coalesce(F.col(c), F.lit(means[c])) for c in cols})
-    current = cut_lineage(current)
+    means = base.agg(*[F.avg(c).alias(c) for c in cols], F.count("*").alias("n")).first()
+    filled = [c for c in cols if means[c] is not None]
+    predictors = [c for c in filled if names[cols.index(c)] not in exclude]
+    current = cut_lineage(base.withColumns({c: F.coalesce(F.col(c), F.lit(means[c])) for c in filled}))
     missing_counts = current.agg(*[F.count_if(F.col(f"_miss{i}")).alias(c) for i, c in enumerate(cols)]).first()
-    order = sorted([c for c in cols if missing_counts[c]], key=lambda c: missing_counts[c])
+    order = sorted([c for c in filled if missing_counts[c]], key=lambda c: missing_counts[c])
     previous_change = None
     for sweep in range(max_iter):
         before = current
         for c in order:
-            i = cols.index(c)
-            others = [o for o in cols if o != c]
-            if not others:
-                break
-            assembled = VectorAssembler(inputCols=others, outputCol="_features", handleInvalid="keep").transform(current)
-            model = _forest(c, trees, depth, seed + sweep).fit(assembled.where(~F.col(f"_miss{i}")))
-            predicted = model.transform(assembled).drop("_features")
-            current = predicted.withColumn(c, F.when(F.col(f"_miss{i}"), F.col("_pred")).otherwise(F.col(c))).drop("_pred")
-        current = cut_lineage(current)
+            missing = f"_miss{cols.index(c)}"
+            others = [o for o in predictors if o != c]
+            if others:
+                assembled = VectorAssembler(inputCols=others, outputCol="_features", handleInvalid="keep").transform(current)
+                current = _forest(c, trees, depth, seed + sweep).fit(assembled.where(~F.col(missing))).transform(assembled).drop("_features")
+            else:
+                current = current.withColumn("_pred", F.lit(means[c]))
+            current = match_donors(current, c, missing, "_pred", "_key", means["n"], seed + sweep).drop("_pred")
+            # The next forests read these values many times.
+            current = cut_lineage(current)
         # Stop when the imputed values stop getting closer (missForest's rule).
         change = 0.0
         if order:
@@ -160,23 +192,3 @@ def relevance_scores(stats: DataFrame) -> DataFrame:
     lo, hi = F.min("_s").over(per_target), F.max("_s").over(per_target)
     scaled = F.try_divide(F.col("_s") - lo, hi - lo)
     return scored.select("target", "predictor", scaled.alias("score"))
-
-
-def relevance_matrix(
-    df: DataFrame, features: Sequence[str], key: str, max_runs: int = 20, trees: int = 50, seed: int = 111, parallel_targets: int = 4
-) -> DataFrame:
-    """Boruta for every feature as target on complete cases, scored into a
-    long (target, predictor, score) matrix; the diagonal is null."""
-    features = list(features)
-    complete = df.dropna(subset=features)
-    p_value = min(1.0 / max(len(features) * max(df.count(), 1), 1), 0.01)
-    complete = cut_lineage(complete)
-    # Targets are independent: submit their Spark jobs from a few threads.
-    with ThreadPoolExecutor(max_workers=min(parallel_targets, len(features))) as pool:
-        parts = list(pool.map(lambda t: boruta(complete, t, features, key, max_runs=max_runs, p_value=p_value, trees=trees, seed=seed), features))
-    stats = parts[0]
-    for part in parts[1:]:
-        stats = stats.unionByName(part)
-    scores = relevance_scores(stats)
-    diagonal = df.sparkSession.createDataFrame([(f, f, None) for f in features], "target string, predictor string, score double")
-    return scores.unionByName(diagonal)

@@ -13,8 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.operators.forests import boruta, impute_forest, relevance_matrix
+from panelframe.operators.forests import boruta, impute_forest
 from panelframe.operators.models import correlation_matrix, reduce_matrix
+from panelframe.operators.relevance import relevance_matrix
 from panelframe.operators.reshape import q
 from panelframe.plans.export import baseline_table, load_ingest
 from panelframe.plans.features import baseline_features, entity_features
@@ -83,5 +84,6 @@ def run_boruta_feature_selection(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_feature_relevance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each feature predicts each other one, per pain scale: scale, target, predictor and score (0 to 1)."""
     table = cut_lineage(entity_features(load_ingest(spark, data_dir), imputed=True))
-    return for_each_scale(table, lambda part, features: relevance_matrix(part, features, "ID", max_runs=BORUTA_RUNS, trees=FOREST_TREES))
+    return for_each_scale(table, relevance_matrix)

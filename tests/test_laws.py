@@ -98,6 +98,19 @@ def test_forest_imputation_keeps_observed_cells(spark, small_dir):
     for c in cols:
         assert joined.where(F.col(f"b.`{c}`").isNull()).count() == 0
         assert joined.where(F.col(f"a.`{c}`").isNotNull() & (F.col(f"a.`{c}`").cast("double") != F.col(f"b.`{c}`"))).count() == 0
+        observed = {r[0] for r in base.where(f"`{c}` is not null").select(F.col(f"`{c}`").cast("double")).distinct().collect()}
+        assert {r[0] for r in filled.select(f"`{c}`").distinct().collect()} <= observed
+
+
+def test_forest_imputation_follows_a_planted_dependence(spark, monkeypatch):
+    from panelframe.operators import forests
+
+    monkeypatch.setattr(forests, "DONOR_ROWS", 90)  # several ranges of donors
+    rows = [(i, float(i % 10), None if i % 7 == 0 else float(i % 10 > 4), None, float(-i)) for i in range(600)]
+    df = spark.createDataFrame(rows, "ID long, x double, `is.high` double, empty double, other double")
+    filled = forests.impute_forest(df, df.columns[1:], "ID", trees=10, max_iter=2, depth=4, exclude=["other"]).collect()
+    assert len(filled) == 600 and all(r.empty is None and r["is.high"] in (0.0, 1.0) for r in filled)
+    assert sum(r["is.high"] == float(r.x > 4) for r in filled) >= 595
 
 
 def test_boruta_confirms_a_planted_signal(spark):
