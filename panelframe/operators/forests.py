@@ -41,19 +41,22 @@ def _forest(label: str, trees: int, depth: int, seed: int) -> RandomForestRegres
     return RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="_pred", numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=1.0)
 
 
-def match_donors(rows: DataFrame, value: str, missing: str, prediction: str, key: str, n: int, seed: int) -> DataFrame:
+def match_donors(rows: DataFrame, settled: DataFrame, value: str, missing: str, prediction: str, key: str, n: int, seed: int) -> DataFrame:
     """``rows`` with the missing cells of ``value`` taken from donors: rows with an observed value and a close ``prediction``.
 
     A cell takes the value of the nearest donor below or above it.  Predictions are told apart by a
     tiny hashed amount first, so of many donors with the same one each is as likely.  The rows are
     sorted in ranges of about ``DONOR_ROWS``, each with donors of its own, so no task sorts the whole table.
+    The ranges are taken from ``settled``, the same ``n`` rows in a table already written.
     """
-    lowest, highest = rows.agg(F.min(prediction), F.max(prediction)).first()
     jitter = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
-    rows = rows.withColumn("_near", F.col(prediction) + jitter * max((highest - lowest) * 1e-6, 1e-9))
-    pieces = n // DONOR_ROWS + 1
-    # Ranges begin at a donor; what lies below the first one belongs to its range.
-    limits = sorted(set(rows.where(~F.col(missing)).approxQuantile("_near", [i / pieces for i in range(pieces)], 0.1 / pieces)))[1:]
+    near = F.col(prediction) + jitter * (F.abs(F.col(prediction)) + 1) * 1e-9
+    rows, pieces = rows.withColumn("_near", near), n // DONOR_ROWS + 1
+    limits = []
+    if pieces > 1:
+        donors = settled.where(~F.col(missing)).select(near.alias("_near"))
+        # Ranges begin at a donor; what lies below the first one belongs to its range.
+        limits = sorted(set(donors.approxQuantile("_near", [i / pieces for i in range(pieces)], 0.1 / pieces)))[1:]
     rows = rows.withColumn("_range", sum(((F.col("_near") >= x).cast("int") for x in limits), F.lit(0)))
     donor = F.last(F.when(~F.col(missing), F.struct("_near", F.col(value).alias("value"))), ignorenulls=True)
     below = donor.over(Window.partitionBy("_range").orderBy("_near"))
@@ -96,16 +99,16 @@ def impute_forest(
     for sweep in range(max_iter):
         before = current
         for c in order:
-            missing = f"_miss{cols.index(c)}"
+            i = cols.index(c)
             others = [o for o in predictors if o != c]
             if others:
-                assembled = VectorAssembler(inputCols=others, outputCol="_features", handleInvalid="keep").transform(current)
-                current = _forest(c, trees, depth, seed + sweep).fit(assembled.where(~F.col(missing))).transform(assembled).drop("_features")
+                assembled = VectorAssembler(inputCols=others, outputCol="_features", handleInvalid="keep").transform(current.drop(f"_pred{i}"))
+                model = _forest(c, trees, depth, seed + sweep).setPredictionCol(f"_pred{i}").fit(assembled.where(~F.col(f"_miss{i}")))
+                current = model.transform(assembled).drop("_features")
             else:
-                current = current.withColumn("_pred", F.lit(means[c]))
-            current = match_donors(current, c, missing, "_pred", "_key", means["n"], seed + sweep).drop("_pred")
-            # The next forests read these values many times.
-            current = cut_lineage(current)
+                current = current.withColumn(f"_pred{i}", F.lit(means[c]))
+            current = current.withColumn(c, F.when(F.col(f"_miss{i}"), F.col(f"_pred{i}")).otherwise(F.col(c)))
+        current = cut_lineage(current)
         # Stop when the imputed values stop getting closer (missForest's rule).
         change = 0.0
         if order:
@@ -117,7 +120,12 @@ def impute_forest(
             current = before
             break
         previous_change = change
-    return current.select(F.col("_key").alias(key), *[F.col(c).alias(n) for c, n in zip(cols, names)])
+    matched = current
+    if max_iter:
+        for c in order:
+            i = cols.index(c)
+            matched = match_donors(matched, current, c, f"_miss{i}", f"_pred{i}", "_key", means["n"], seed + i)
+    return matched.select(F.col("_key").alias(key), *[F.col(c).alias(n) for c, n in zip(cols, names)])
 
 
 def _binom_tail_ge(k: int, n: int) -> float:

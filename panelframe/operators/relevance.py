@@ -30,6 +30,15 @@ def _values(batch: pa.RecordBatch) -> np.ndarray:
     return np.stack([c.to_numpy(zero_copy_only=False).astype(np.float64) for c in batch.columns], axis=1)
 
 
+def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task function: number of values, mean and summed squares around it, for each column of each batch."""
+    for batch in batches:
+        x = _values(batch)
+        n = (~np.isnan(x)).sum(axis=0)
+        mean = np.nansum(x, axis=0) / n.clip(1)
+        yield pa.record_batch([pa.array(np.arange(x.shape[1])), pa.array(n), pa.array(mean), pa.array(np.nansum((x - mean) ** 2, axis=0))], ["at", "n", "mean", "squares"])
+
+
 def binned_sums(edges: list[np.ndarray], mean: np.ndarray, spread: np.ndarray, shuffles: int, seed: int):
     """Task function: rows and summed standardised targets of each bin of each predictor, for true (0) and shuffled rows."""
     n = len(edges)
@@ -79,9 +88,13 @@ def pair_statistics(df: DataFrame, features: Sequence[str], shuffles: int = SHUF
     names = list(features)
     rows = df.select(*[q(c).cast("double").alias(f"c{i}") for i, c in enumerate(names)])
     limits = rows.approxQuantile(rows.columns, [i / BINS for i in range(1, BINS)], 0.01)
-    moments = rows.agg(*[F.avg(c).alias(f"m{c}") for c in rows.columns], *[F.stddev_pop(c).alias(f"s{c}") for c in rows.columns]).first()
-    mean = np.array([moments[f"m{c}"] or 0.0 for c in rows.columns])
-    spread = np.array([moments[f"s{c}"] or np.inf for c in rows.columns])
+    parts = rows.mapInArrow(moments, "at long, n long, mean double, squares double").groupBy("at")
+    total = parts.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("mean")).alias("sum"), F.sum(F.col("squares") + F.col("n") * F.col("mean") ** 2).alias("squares"))
+    total = total.orderBy("at").toPandas()
+    count = total["n"].to_numpy().clip(1)
+    mean = total["sum"].to_numpy() / count
+    variance = total["squares"].to_numpy() / count - mean**2
+    spread = np.sqrt(np.where(variance > 1e-12 * mean**2, variance, np.inf))
     run = binned_sums([np.unique(e) for e in limits], mean, spread, shuffles, seed)
     parts = rows.mapInArrow(run, "shuffle long, predictor long, bin long, n double, sums array<double>")
     # Written once, as several small jobs read it.
