@@ -142,6 +142,19 @@ def scale01(df: DataFrame, cols: Sequence[str], skip_nulls: bool = True) -> Data
     return df.withColumns(out)
 
 
+def scale01_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Min-max scaling within each group of ``keys``; a constant column of a group becomes null there.
+
+    The extremes are aggregated and joined back, so no group has to fit into one task.
+    """
+    ends = df.groupBy(*[q(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(
+        *[F.min(q(c)).cast("double").alias(f"_lo{i}") for i, c in enumerate(cols)], *[F.max(q(c)).cast("double").alias(f"_hi{i}") for i, c in enumerate(cols)]
+    )
+    joined = df.join(ends, [q(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)])
+    scaled = {c: F.try_divide(q(c).cast("double") - F.col(f"_lo{i}"), F.col(f"_hi{i}") - F.col(f"_lo{i}")) for i, c in enumerate(cols)}
+    return joined.select(*[scaled[c].alias(c) if c in scaled else q(c) for c in df.columns])
+
+
 def impute_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Null -> the column's mean over all rows (a one-row summary)."""
     means = df.agg(*[F.avg(q(c)).alias(f"_m{i}") for i, c in enumerate(cols)]).first()

@@ -316,6 +316,31 @@ def contrast_difference_quartiles(coded: DataFrame) -> DataFrame:
     return qs.select("scale", "variable", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p25", "p50", "p75"))])
 
 
+def scale_reliability(coded: DataFrame) -> DataFrame:
+    """Cronbach's alpha of both observer scales, with and without each item, and how well each item follows the others.
+
+    All moments come from one aggregate over the rows with complete answers.
+    """
+    scales = {"ppmd": PPMD_ITEMS, "kuss": KUSS_ITEMS}
+    moments, rows = [], []
+    for scale, items in scales.items():
+        total = sum((F.col(c) for c in items[1:]), F.col(items[0]))
+        # Null unless every item and the scale's own score are there.
+        total = F.when(F.col(scale).isNotNull(), total)
+        moments += [F.count(total).alias(f"{scale}_n"), F.var_pop(total).alias(f"{scale}_var")]
+        item_variances = sum(F.col(f"{c}_var") for c in items)
+        k = len(items)
+        alpha = (1 - F.try_divide(item_variances, F.col(f"{scale}_var"))) * k / (k - 1)
+        for c in items:
+            item, rest = F.when(total.isNotNull(), F.col(c)), total - F.col(c)
+            moments += [F.avg(item).alias(f"{c}_mean"), F.var_pop(item).alias(f"{c}_var"), F.var_pop(rest).alias(f"{c}_rest"), F.covar_pop(item, rest).alias(f"{c}_both")]
+            without = (1 - F.try_divide(item_variances - F.col(f"{c}_var"), F.col(f"{c}_rest"))) * (k - 1) / (k - 2)
+            correlation = F.try_divide(f"{c}_both", F.sqrt(F.col(f"{c}_var") * F.col(f"{c}_rest")))
+            values = {"scale": F.lit(scale), "item": F.lit(c), "n": F.col(f"{scale}_n"), "mean": F.col(f"{c}_mean"), "item_rest_correlation": correlation, "alpha_without_item": without, "alpha": alpha}
+            rows.append(F.struct(*[v.alias(name) for name, v in values.items()]))
+    return coded.agg(*moments).select(F.inline(F.array(*rows)))
+
+
 def sample_per_child(coded: DataFrame, seed: int = 123) -> DataFrame:
     """One observation per child drawn at random (repeatable by seed)."""
     return sample_by(coded, ["pseudo_id"], ["faces", "kuss", "ppmd", "interv"], seed, row_identity=CODED_COLUMNS)
@@ -503,6 +528,10 @@ def run_observations_with_signal(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def run_intervention_logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    from panelframe.operators.models import fit_logistic
+    from panelframe.operators.logistic import fit_logistic
 
     return fit_logistic(intervention_contrast(load_coded(spark, data_dir)), "interv", "med", "scale")
+
+
+def run_scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scale_reliability(load_coded(spark, data_dir))

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelframe.operators.logistic import cross_fitted_risk, fit_logistic
 from panelframe.operators.mixed import fit_random_intercept
 from panelframe.operators.models import fit_ols
 from panelframe.plans.export import load_ingest
@@ -85,6 +86,64 @@ def opioid_need(export: DataFrame) -> DataFrame:
     return fit_ols(export.where("gewicht <> 0"), DOSES, NEED_PREDICTORS)
 
 
+def next_intervention_risk(coded: DataFrame) -> DataFrame:
+    """How likely a child is to need rescue opioid at its next observation, from what is known by now.
+
+    The model has seen no row of the child itself.  Repeated observations at one
+    time become one row first, so a child has at most one row per time.
+    """
+    pain = F.greatest("kuss", "faces", (F.col("ppmd") * 2 / 3).cast("int"))
+    times = coded.where("pseudo_id is not null and time_axis is not null").groupBy("pseudo_id", "time_axis").agg(F.max("interv").alias("interv"), F.max(pain).alias("pain"))
+    child = Window.partitionBy("pseudo_id").orderBy("time_axis")
+    before = child.rowsBetween(Window.unboundedPreceding, -1)
+    course = times.select(
+        "*",
+        F.lead("interv").over(child).alias("next_interv"),
+        F.sum("interv").over(before).alias("earlier_doses"),
+        F.max("pain").over(before).alias("earlier_pain"),
+    )
+    # The counts are taken first, then every row is scored.
+    levels = {"time_axis": 14, "interv": 1, "pain": 10, "earlier_doses": 3, "earlier_pain": 10}
+    return cross_fitted_risk(cut_lineage(course), "next_interv", levels, "pseudo_id").select("pseudo_id", "time_axis", "next_interv", "risk")
+
+
+def intervention_odds_resampled(coded: DataFrame, draws: int = 200, seed: int = 123) -> DataFrame:
+    """How much a point of pain raises the log-odds of rescue opioid if every child counts equally.
+
+    Each draw takes one observation per child.  A child's observations are kept as
+    counts of equal (score, interv), at most two for each score, and a hashed
+    position picks one, so frequently observed children cost no more than others.
+    """
+    scores = F.inline(F.array(*[F.struct(F.lit(s).alias("scale"), F.col(s).alias("score")) for s in SCALES]))
+    seen = coded.where("pseudo_id is not null and interv in (0, 1)").select("pseudo_id", "interv", scores).where("score is not null")
+    kinds = seen.groupBy("scale", "pseudo_id", "score", "interv").agg(F.count(F.lit(1)).alias("n"))
+    running = F.sum("n").over(Window.partitionBy("scale", "pseudo_id").orderBy("score", "interv"))
+    kind = F.struct(running.alias("upto"), "score", "interv")
+    children = kinds.select("scale", "pseudo_id", kind.alias("kind")).groupBy("scale", "pseudo_id").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
+    children = cut_lineage(children)
+    position = F.pmod(F.xxhash64(F.lit(seed), "draw", "scale", "pseudo_id"), F.element_at("kinds", -1)["upto"])
+    drawn = children.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).withColumn("position", position)
+    drawn = drawn.select("scale", "draw", F.get(F.filter("kinds", lambda k: k["upto"] > F.col("position")), 0).alias("kind"))
+    tally = drawn.groupBy(F.struct("scale", "draw").alias("sample"), "kind.score", "kind.interv").agg(F.count(F.lit(1)).alias("n"))
+    slopes = fit_logistic(tally, "interv", "score", "sample", weight="n").where("term = 'score'")
+    # Sums of fractions depend on their order in the last digits.
+    fits = slopes.groupBy("sample.scale").agg(
+        F.count("estimate").cast("int").alias("draws"),
+        F.round(F.avg("estimate"), 9).alias("estimate"),
+        F.round(F.sqrt(F.avg(F.col("std_error") ** 2)), 9).alias("std_error"),
+        F.round(F.stddev_samp("estimate"), 9).alias("draw_sd"),
+    )
+    return children.groupBy("scale").agg(F.count(F.lit(1)).alias("children")).join(fits, "scale").select("scale", "children", "draws", "estimate", "std_error", "draw_sd")
+
+
+def run_next_intervention_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return next_intervention_risk(load_coded(spark, data_dir))
+
+
+def run_intervention_odds_resampled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervention_odds_resampled(load_coded(spark, data_dir))
+
+
 def run_time_to_first_intervention(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_to_first_intervention(load_coded(spark, data_dir))
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from panelframe.functions.expressions import composite_key, parse_number, percent_label, row_sum, trunc_int
 from panelframe.operators.aggregates import STATISTICS, distinct_count
-from panelframe.operators.models import fit_logistic, fit_ols_origin, reduce_matrix
+from panelframe.operators.logistic import fit_logistic
+from panelframe.operators.models import fit_ols_origin, reduce_matrix
 from panelframe.operators.profile import null_or_zero_counts, null_or_zero_percent, null_percent, prune_by_count, prune_by_percent
 from panelframe.operators.windows import fill_down_up
 from panelframe.plans.observations import decode_cell, parse_time_code

@@ -46,6 +46,8 @@ CASES = [
     (features.run_fluids_min_max_scaled, "fluids_min_max_scaled"),
     (materials.run_material_weighted_count, "material_weighted_count"),
     (materials.run_monthly_series, "monthly_series"),
+    (materials.run_material_usage_repair, "material_usage_repair"),
+    (materials.run_material_trend_comparison, "material_trend_comparison"),
     (relevance.run_relevance_matrix_reduction, "relevance_matrix_reduction"),
     (observations.run_partly_missing_ppmd_rows, "partly_missing_ppmd_rows"),
     (observations.run_ppmd_item_value_coverage, "ppmd_item_value_coverage"),
