@@ -4,6 +4,7 @@ end in the same state as the batch jobs over all input."""
 from __future__ import annotations
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
@@ -35,11 +36,32 @@ def test_workbook_stream_out_of_order_and_restart(spark, small_dir, scratch_dir)
     # A URI, as on a cluster.
     work = f"file://{scratch_dir}/work"
     ingest_workbook_stream(spark, src, "*.parquet", work, max_files_per_trigger=1)
+    first = current_observations(spark, work)
     _write_parts(sheets, src, chunks[3:] + chunks[:1], "b")
-    log_dir = ingest_workbook_stream(spark, src, "*.parquet", work, max_files_per_trigger=2)
+    ingest_workbook_stream(spark, src, "*.parquet", work, max_files_per_trigger=2)
     batch_rows = workbook_ingest(spark.read.parquet(os.path.join(small_dir, "sheet_rows.parquet")))
-    assert _bag(current_workbook_rows(spark, log_dir).select(*batch_rows.columns)) == _bag(batch_rows)
-    assert _bag(current_observations(spark, log_dir)) == _bag(observations_coded(batch_rows))
+    assert _bag(current_workbook_rows(spark, work).select(*batch_rows.columns)) == _bag(batch_rows)
+    assert _bag(current_observations(spark, work)) == _bag(observations_coded(batch_rows))
+    # The earlier version is still there for whoever reads it.
+    assert first.count() > 0
+
+
+def test_current_rows_read_only_what_came_since_their_last_version(spark, small_dir, scratch_dir):
+    sheets = pq.read_table(os.path.join(small_dir, "sheet_rows.parquet"))
+    src, work = os.path.join(scratch_dir, "deliveries"), os.path.join(scratch_dir, "work")
+    half = sheets.num_rows // 2
+    _write_parts(sheets, src, [list(range(half))], "a")
+    ingest_workbook_stream(spark, src, "*.parquet", work)
+    before = current_workbook_rows(spark, work)
+    assert before.inputFiles() == current_workbook_rows(spark, work).inputFiles()
+    # The log of what is in the table is no longer needed.
+    shutil.rmtree(os.path.join(work, "deliveries", "batch_id=0"))
+    _write_parts(sheets, src, [list(range(half, sheets.num_rows))], "b")
+    ingest_workbook_stream(spark, src, "*.parquet", work)
+    # A stop while the next version is written leaves a folder without its marker.
+    shutil.copytree(os.path.join(work, "rows", "upto=0"), os.path.join(work, "rows", "upto=1"), ignore=shutil.ignore_patterns("_SUCCESS", "._SUCCESS*"))
+    expected = workbook_ingest(spark.read.parquet(os.path.join(small_dir, "sheet_rows.parquet")))
+    assert _bag(current_workbook_rows(spark, work).select(*expected.columns)) == _bag(expected)
 
 
 def test_workbook_stream_replays_a_batch_that_was_not_committed(spark, small_dir, scratch_dir):
@@ -51,9 +73,9 @@ def test_workbook_stream_replays_a_batch_that_was_not_committed(spark, small_dir
     for name in ("0", ".0.crc"):
         os.remove(os.path.join(work, "checkpoint", "commits", name))
     _write_parts(sheets, src, [list(range(1, sheets.num_rows, 2))], "b")
-    log_dir = ingest_workbook_stream(spark, src, "*.parquet", work)
+    ingest_workbook_stream(spark, src, "*.parquet", work)
     expected = workbook_ingest(spark.read.parquet(os.path.join(small_dir, "sheet_rows.parquet")))
-    assert _bag(current_workbook_rows(spark, log_dir).select(*expected.columns)) == _bag(expected)
+    assert _bag(current_workbook_rows(spark, work).select(*expected.columns)) == _bag(expected)
 
 
 def test_report_stream_keeps_first_report(spark, small_dir, scratch_dir):
