@@ -179,11 +179,12 @@ def value_coverage(df: DataFrame, cols: Sequence[str], value_col: str = "value",
     return long.distinct().groupBy(value_col).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def value_shares(df: DataFrame, col: str, missing_label: str = "missing") -> DataFrame:
-    """Fraction of rows at each value (as text); null is labelled ``missing``."""
-    counts = df.groupBy(q(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    total = F.sum("_n").over(Window.partitionBy())
-    return counts.select(
-        F.coalesce(F.col("_v").cast("string"), F.lit(missing_label)).alias("value"),
-        (F.col("_n") / total).alias("share"),
-    )
+def value_shares(df: DataFrame, cols: Sequence[str], name_col: str = "name", missing_label: str = "missing") -> DataFrame:
+    """Fraction of rows at each value (as text) of each column; null is labelled ``missing``.
+
+    One aggregate counts the values of all columns, which need a common type.
+    """
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias(name_col), q(c).alias("_v")) for c in cols])))
+    counts = values.groupBy(name_col, "_v").agg(F.count(F.lit(1)).alias("_n"))
+    share = F.col("_n") / F.sum("_n").over(Window.partitionBy(name_col))
+    return counts.select(name_col, F.coalesce(F.col("_v").cast("string"), F.lit(missing_label)).alias("value"), share.alias("share"))

@@ -23,7 +23,7 @@ from panelframe.functions.expressions import parse_number, replace_first, row_ma
 from panelframe.operators.profile import count_of_counts, null_percent, numeric_profile, value_coverage, value_shares
 from panelframe.operators.reshape import q
 from panelframe.operators.windows import fill_down_up, head_by, number_rows, sample_by
-from panelframe.session import output_dir, read_table, tune_session, write_and_reload
+from panelframe.session import cut_lineage, output_dir, read_table, tune_session, write_and_reload
 
 # PPMD items, KUSS items, then the scale totals and the intervention flag:
 # the measure cells of a workbook row, in sheet order.
@@ -394,8 +394,7 @@ def positive_score_counts(signal: DataFrame) -> DataFrame:
 
 
 def score_shares(ordered: DataFrame) -> DataFrame:
-    parts = [value_shares(ordered, s).select(F.lit(s).alias("scale"), "value", "share") for s in ("kuss", "ppmd")]
-    return parts[0].unionByName(parts[1])
+    return value_shares(ordered, ["kuss", "ppmd"], "scale")
 
 
 # --------------------------------------------------------------------------
@@ -457,11 +456,12 @@ def run_interventions_by_time_axis(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_identifier_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return identifier_consistency(load_coded(spark, data_dir))
+    # Repeated rows change no distinct count, so they need not be removed.
+    return identifier_consistency(coded_rows(load_workbook(spark, data_dir)))
 
 
 def run_approx_distinct_patients_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_children_by_time(load_coded(spark, data_dir))
+    return approx_distinct_children_by_time(coded_rows(load_workbook(spark, data_dir)))
 
 
 def run_approx_score_quartiles_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -534,4 +534,5 @@ def run_intervention_logistic_fit(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def run_scale_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scale_reliability(load_coded(spark, data_dir))
+    # Every moment reads the scores: compute them once.
+    return scale_reliability(cut_lineage(load_coded(spark, data_dir).select("ppmd", "kuss", *PPMD_ITEMS, *KUSS_ITEMS)))

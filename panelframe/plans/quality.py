@@ -2,6 +2,8 @@
 content-based column pruning the study applied before modelling.
 
 Each profile is one scan with a single global aggregate, whatever the width.
+The export's cells become flags before its repeated runs are removed, so its
+hundreds of columns and long notes are never shuffled.
 """
 
 from __future__ import annotations
@@ -9,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelframe.operators.profile import nonzero_counts, null_or_zero_counts, null_or_zero_percent
+from panelframe.functions.expressions import is_null_or_zero, percent_label
+from panelframe.operators.profile import nonzero_counts, null_or_zero_counts, one_row_to_long
 from panelframe.operators.reshape import q
-from panelframe.plans.export import baseline_table, daily_medication, load_ingest, score_panels
+from panelframe.plans.export import baseline_table, daily_medication, export_ingest, load_ingest, score_panels
+from panelframe.session import read_table, tune_session
 
 # The study's absolute pruning cutoff: fewer missing-or-zero values than this.
 PRUNE_COUNT_CUTOFF = 125
@@ -19,18 +23,26 @@ PRUNE_COUNT_CUTOFF = 125
 PRUNE_PERCENT_CUTOFF = 50.0
 # Score-panel columns need more than this many values per scale.
 POPULATED_MORE_THAN = 10
+PERCENT = "try_divide(null_or_zero * 100D, n)"
 
 
-def columns_pruned_by_count(df: DataFrame, cutoff: int = PRUNE_COUNT_CUTOFF) -> DataFrame:
+def export_null_or_zero(export: DataFrame) -> DataFrame:
+    """(name, null_or_zero, n) for every column of the deduplicated export: its missing-or-zero rows, and all rows."""
+    flags = F.array(*[is_null_or_zero(q(c), export.schema[c].dataType.simpleString()) for c in export.columns])
+    rows = export_ingest(export.select("pseudonym", "datum", "exported_at", "nr", flags.alias("flags")))
+    missing = {"ID": F.count_if(F.col("ID").isNull())} | {c: F.count_if(F.get("flags", F.lit(i))) for i, c in enumerate(export.columns)}
+    counts = one_row_to_long(rows, {c: F.struct(m.alias("missing"), F.count(F.lit(1)).alias("n")) for c, m in missing.items()})
+    return counts.select("name", F.col("value.missing").alias("null_or_zero"), "value.n")
+
+
+def columns_pruned_by_count(counts: DataFrame, cutoff: int = PRUNE_COUNT_CUTOFF) -> DataFrame:
     """Surviving columns and their missing-or-zero counts (count < cutoff)."""
-    counts = null_or_zero_counts(df, value_col="null_or_zero")
-    return counts.where(F.col("null_or_zero") < cutoff)
+    return counts.where(F.col("null_or_zero") < cutoff).select("name", "null_or_zero")
 
 
-def columns_pruned_by_percent(df: DataFrame, cutoff: float = PRUNE_PERCENT_CUTOFF) -> DataFrame:
+def columns_pruned_by_percent(counts: DataFrame, cutoff: float = PRUNE_PERCENT_CUTOFF) -> DataFrame:
     """Surviving columns and their missing-or-zero percentage (pct <= cutoff)."""
-    pcts = null_or_zero_percent(df, label_col=None)
-    return pcts.where(F.col("pct") <= cutoff)
+    return counts.select("name", F.expr(PERCENT).alias("pct")).where(F.col("pct") <= cutoff)
 
 
 def populated_columns_by_group(df: DataFrame, group: str, more_than: int = POPULATED_MORE_THAN) -> DataFrame:
@@ -42,20 +54,25 @@ def populated_columns_by_group(df: DataFrame, group: str, more_than: int = POPUL
     return long.where(F.col("non_null") > more_than)
 
 
+def load_export_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
+    return export_null_or_zero(read_table(spark, data_dir, "study_export"))
+
+
 def run_baseline_null_or_zero_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_or_zero_counts(baseline_table(load_ingest(spark, data_dir)))
 
 
 def run_export_columns_pruned_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return columns_pruned_by_count(load_ingest(spark, data_dir))
+    return columns_pruned_by_count(load_export_counts(spark, data_dir))
 
 
 def run_export_columns_pruned_by_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return columns_pruned_by_percent(load_ingest(spark, data_dir))
+    return columns_pruned_by_percent(load_export_counts(spark, data_dir))
 
 
 def run_export_null_or_zero_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    return null_or_zero_percent(load_ingest(spark, data_dir), label_col="procent_NA_and_0")
+    return load_export_counts(spark, data_dir).select("name", percent_label(F.expr(PERCENT)).alias("procent_NA_and_0"))
 
 
 def run_medication_nonzero_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,6 @@ BORUTA_RUNS = 60
 BORUTA_TARGET = "NR_Entlassungtag"
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return baseline_features(baseline_table(load_ingest(spark, data_dir)))
-
-
 def feature_names(table: DataFrame) -> list[str]:
     return [c for c in table.columns if c != "ID"]
 
@@ -49,8 +45,8 @@ def correlation_reduction(table: DataFrame, frac: float = REDUCTION_FRACTION) ->
 
 
 def run_relevance_matrix_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
-    # Several small jobs read the feature table: materialise it once.
-    return correlation_reduction(cut_lineage(feature_table(spark, data_dir)))
+    # The means and several small jobs read the baseline: materialise it once.
+    return correlation_reduction(baseline_features(cut_lineage(baseline_table(load_ingest(spark, data_dir)))))
 
 
 def run_forest_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
