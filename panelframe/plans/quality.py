@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.functions.expressions import is_null_or_zero, percent_label
-from panelframe.operators.profile import nonzero_counts, null_or_zero_counts, one_row_to_long
+from panelframe.operators.profile import nonzero_counts, null_or_zero_counts
 from panelframe.operators.reshape import q
 from panelframe.plans.export import baseline_table, daily_medication, export_ingest, load_ingest, score_panels
 from panelframe.session import read_table, tune_session
@@ -28,11 +28,17 @@ PERCENT = "try_divide(null_or_zero * 100D, n)"
 
 def export_null_or_zero(export: DataFrame) -> DataFrame:
     """(name, null_or_zero, n) for every column of the deduplicated export: its missing-or-zero rows, and all rows."""
-    flags = F.array(*[is_null_or_zero(q(c), export.schema[c].dataType.simpleString()) for c in export.columns])
+    # Positions of missing cells; counting them is much faster than an aggregate per column.
+    cells = [is_null_or_zero(q(c), export.schema[c].dataType.simpleString()) for c in export.columns]
+    flags = F.array(*[F.when(missing, F.lit(i)) for i, missing in enumerate(cells)])
     rows = export_ingest(export.select("pseudonym", "datum", "exported_at", "nr", flags.alias("flags")))
-    missing = {"ID": F.count_if(F.col("ID").isNull())} | {c: F.count_if(F.get("flags", F.lit(i))) for i, c in enumerate(export.columns)}
-    counts = one_row_to_long(rows, {c: F.struct(m.alias("missing"), F.count(F.lit(1)).alias("n")) for c, m in missing.items()})
-    return counts.select("name", F.col("value.missing").alias("null_or_zero"), "value.n")
+    names = [*export.columns, "ID"]
+    # -1 stands for the row itself.
+    own = F.array(F.when(F.col("ID").isNull(), F.lit(len(cells))), F.lit(-1))
+    counts = rows.select(F.explode(F.concat("flags", own)).alias("at")).where("at is not null").groupBy("at").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.agg(F.map_from_entries(F.collect_list(F.struct("at", "n"))).alias("found"))
+    columns = found.select("found", F.posexplode(F.array(*map(F.lit, names))).alias("at", "name"))
+    return columns.select("name", *[F.coalesce(F.col("found")[at], F.lit(0)).alias(n) for n, at in (("null_or_zero", F.col("at")), ("n", F.lit(-1)))])
 
 
 def columns_pruned_by_count(counts: DataFrame, cutoff: int = PRUNE_COUNT_CUTOFF) -> DataFrame:

@@ -45,6 +45,8 @@ def test_populated_score_columns(spark, folder):
 
 
 def test_only_flags_of_the_export_are_shuffled(spark, folder):
-    plan = quality.run_export_columns_pruned_by_count(spark, folder)._jdf.queryExecution().executedPlan().toString()
-    shuffle = plan[: plan.index("Exchange hashpartitioning")]
-    assert "flags" in shuffle and "tag3_mo_kuss" not in shuffle.split("Window [")[-1]
+    node = quality.run_export_columns_pruned_by_count(spark, folder)._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Window":
+        node = node.children().head()
+    # Keys, flags and ranks instead of some 250 columns.
+    assert node.output().size() < 10
