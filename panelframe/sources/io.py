@@ -37,6 +37,16 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}")
 
 
+def stream_parquet(spark: SparkSession, folder: str, names: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet tables of ``folder`` whose name matches the pattern ``names`` as a stream; each may be one file or a folder of files."""
+    # In braces even a plain name is a pattern, and only patterns may stand for a single file.
+    path = f"{folder.rstrip('/')}/{{{names}}}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema=None, null_value: str = "NA", timestamp_format: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
     """CSV files with a header line; types are inferred unless ``schema`` is given."""
     reader = spark.read.option("header", True).option("nullValue", null_value).option("timestampFormat", timestamp_format)

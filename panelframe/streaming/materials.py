@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelframe.session import output_dir
+from panelframe.sources.io import stream_parquet
 
 REPORT_KEY = ["district", "data_type", "material_type", "year", "month", "type"]
 
@@ -47,11 +48,7 @@ def deduplicate_report_stream(spark: SparkSession, source_dir: str, file_glob: s
     """Run the dedup stream over the files of ``source_dir`` matching
     ``file_glob`` until all available
     input is processed, then write and return the deduplicated table."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = stream_parquet(spark, source_dir, file_glob, max_files_per_trigger)
     updates_dir = f"{work_dir}/updates"
     query = (
         earliest_reports(stream)
@@ -62,7 +59,7 @@ def deduplicate_report_stream(spark: SparkSession, source_dir: str, file_glob: s
         .start()
     )
     query.awaitTermination()
-    table = current_reports(spark, updates_dir, list(schema.fieldNames()))
+    table = current_reports(spark, updates_dir, stream.columns)
     table.write.mode("overwrite").parquet(f"{work_dir}/reports")
     return spark.read.parquet(f"{work_dir}/reports")
 

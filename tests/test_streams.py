@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from oracle import compare
 from panelframe.plans.observations import observations_coded, workbook_ingest
-from panelframe.streaming.materials import deduplicate_report_stream
+from panelframe.streaming.materials import deduplicate_report_stream, run_material_reports_stream_dedup
 from panelframe.streaming.workbooks import current_observations, current_workbook_rows, ingest_workbook_stream
 
 
@@ -94,3 +94,16 @@ def test_report_stream_keeps_first_report(spark, small_dir, scratch_dir):
         "(PARTITION BY district, data_type, material_type, year, month, type ORDER BY received_at, report_id) = 1"
     )
     assert not compare(result, small_dir, sql)
+
+
+def _in_folder(small_dir, scratch_dir, name):
+    """The table ``name`` as a folder of three files."""
+    table = pq.read_table(os.path.join(small_dir, f"{name}.parquet"))
+    _write_parts(table, os.path.join(scratch_dir, f"{name}.parquet"), [list(range(i, table.num_rows, 3)) for i in range(3)], "part")
+
+
+def test_report_stream_reads_a_table_of_several_files(spark, small_dir, scratch_dir):
+    _in_folder(small_dir, scratch_dir, "material_reports")
+    result = run_material_reports_stream_dedup(spark, scratch_dir)
+    assert result.count() > 0
+    assert _bag(result) == _bag(run_material_reports_stream_dedup(spark, small_dir))
