@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelframe.plans.observations import observations_coded, workbook_ingest
 from panelframe.session import output_dir, tune_session, write_and_reload
+from panelframe.sources.io import stream_parquet
 
 
 def append_delivery(log_dir: str):
@@ -35,13 +36,9 @@ def ingest_workbook_stream(spark: SparkSession, source_dir: str, file_glob: str,
     ``file_glob`` until all available input is in the delivery log.
     ``work_dir`` may be on any file system that Spark writes to."""
     tune_session(spark)
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     log_dir = f"{work_dir}/deliveries"
     query = (
-        reader.parquet(source_dir)
+        stream_parquet(spark, source_dir, file_glob, max_files_per_trigger)
         .writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(append_delivery(log_dir))
         .trigger(availableNow=True)
