@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from oracle import compare
 from panelframe.plans.observations import observations_coded, workbook_ingest
 from panelframe.streaming.materials import deduplicate_report_stream, run_material_reports_stream_dedup
-from panelframe.streaming.workbooks import current_observations, current_workbook_rows, ingest_workbook_stream, run_workbook_stream_ingest
+from panelframe.streaming.workbooks import current_observations, current_workbook_rows, ingest_workbook_stream, run_observations_coded_stream, run_workbook_stream_ingest
 
 
 def _write_parts(table, folder, groups, prefix):
@@ -113,3 +113,9 @@ def test_workbook_stream_reads_a_table_of_several_files(spark, small_dir, scratc
     _in_folder(small_dir, scratch_dir, "sheet_rows")
     expected = workbook_ingest(spark.read.parquet(os.path.join(small_dir, "sheet_rows.parquet")))
     assert _bag(run_workbook_stream_ingest(spark, scratch_dir)) == _bag(expected)
+
+
+def test_observation_stream_reads_a_table_of_several_files(spark, small_dir, scratch_dir):
+    _in_folder(small_dir, scratch_dir, "sheet_rows")
+    rows = workbook_ingest(spark.read.parquet(os.path.join(small_dir, "sheet_rows.parquet")))
+    assert _bag(run_observations_coded_stream(spark, scratch_dir)) == _bag(observations_coded(rows))
