@@ -20,21 +20,25 @@ loops over columns, sweeps and runs and keeps small summaries.
 from __future__ import annotations
 
 import math
-import random
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelframe.operators.models import dense_index
 from panelframe.operators.reshape import q
+from panelframe.operators.trees import binned, grow_tree, matrix
 from panelframe.session import cut_lineage
 
 #: Rows that one task sorts to find donors.
 DONOR_ROWS = 200_000
+#: Rows on which one task grows trees to compare predictors.
+BLOCK_ROWS = 10_000
 
 
 def _forest(label: str, trees: int, depth: int, seed: int) -> RandomForestRegressor:
@@ -128,11 +132,43 @@ def impute_forest(
     return matched.select(F.col("_key").alias(key), *[F.col(c).alias(n) for c, n in zip(cols, names)])
 
 
+def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """``rows`` written in ``blocks`` random partitions, in the same order in every run."""
+    return cut_lineage(rows.withColumn("_dice", F.xxhash64(*map(q, rows.columns))).repartition(blocks, "_dice").sortWithinPartitions("_dice").drop("_dice"))
+
+
 def _binom_tail_ge(k: int, n: int) -> float:
     """P(X >= k) for X ~ Binomial(n, 1/2)."""
     return sum(math.comb(n, i) for i in range(k, n + 1)) / 2.0**n
 
 
+def shadow_importances(predictors: Sequence[str], runs: range, trees: int, depth: int, seed: int):
+    """Task function: importance of each predictor, then of its shadow, summed over ``trees`` trees for each of ``runs``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data, block = matrix(batches, ["_y", *predictors]), TaskContext.get().partitionId()
+        if not len(data):
+            return
+        y, (bins, limits) = data[:, 0], binned(data[:, 1:])
+        for number in runs:
+            dice = np.random.default_rng([seed, number, block])
+            both, total = np.hstack([bins, bins[dice.permutation(len(y))]]), np.zeros(2 * len(predictors))
+            for _ in range(trees):
+                _, gains = grow_tree(both, np.vstack([limits, limits]), y, depth, dice)
+                total += gains / (gains.sum() or 1)
+            yield pa.RecordBatch.from_pydict({"run": np.full(len(total), number), "at": np.arange(len(total)), "importance": total})
+
+    return run
+
+
+def runs_to_decision(hits: int, runs: int, level: float) -> int:
+    """The fewest further runs after which a predictor with so many hits can be decided."""
+    more = 1
+    while min(_binom_tail_ge(hits + more, runs + more), _binom_tail_ge(runs - hits + more, runs + more)) >= level:
+        more += 1
+    return more
+
+
 def boruta(
     df: DataFrame,
     target: str,
@@ -148,39 +184,41 @@ def boruta(
     share of runs it beat the best shadow (``norm_hits``) and a decision
     (Confirmed, Tentative or Rejected).  Runs go on until every predictor is
     decided, ``max_runs`` at most; rejected predictors take no further part.
+    Runs after which nothing can be decided yet share one pass over the rows.
     Rows need a non-null target; gaps in predictors are treated as missing by
-    the forest."""
+    the forest, which has at least ``trees`` trees and one for each block of rows."""
     predictors = [p for p in predictors if p != target]
-    rows = df.where(q(target).isNotNull()).select(q(key), q(target).cast("double").alias("_y"), *[q(p).cast("double").alias(p) for p in predictors])
-    # Every run reads the indexed rows twice.
-    indexed = cut_lineage(dense_index(rows, [key], name="_i"))
-    n = indexed.count()
+    names = {p: f"_x{i}" for i, p in enumerate(predictors)}
+    rows = df.where(q(target).isNotNull()).select(q(key).alias("_key"), q(target).cast("double").alias("_y"), *[q(p).cast("double").alias(x) for p, x in names.items()])
+    n = rows.count()
+    blocks = n // BLOCK_ROWS + 1
+    rows = in_blocks(rows, blocks).drop("_key")
     if p_value is None:
         p_value = min(1.0 / max(len(predictors) * max(n, 1), 1), 0.01)
     adjusted = p_value / max(len(predictors), 1)
     importances: dict[str, list[float]] = {p: [] for p in predictors}
     hits = {p: 0 for p in predictors}
     decisions = {p: "Tentative" for p in predictors}
-    for run in range(max_runs):
-        if "Tentative" not in decisions.values():
-            break
+    done = 0
+    while n and done < max_runs and "Tentative" in decisions.values():
         active = [p for p in predictors if decisions[p] != "Rejected"]
-        shadows = [f"_shadow_{j}" for j in range(len(active))]
-        # Shadows: the predictors of row (i + shift) mod n, a permutation of
-        # rows that breaks any tie to the target (the index follows the key).
-        shift = 1 + random.Random(f"{seed}-{run}").randrange(max(n - 1, 1))
-        permuted = indexed.select(((F.col("_i") + F.lit(shift)) % F.lit(n)).alias("_i"), *[q(p).alias(s) for p, s in zip(active, shadows)])
-        data = indexed.select("_i", "_y", *[q(p) for p in active]).join(permuted, "_i")
-        assembled = VectorAssembler(inputCols=active + shadows, outputCol="_features", handleInvalid="keep").transform(data)
-        imp = _forest("_y", trees, depth, seed + run).fit(assembled).featureImportances.toArray()
-        best_shadow = max(imp[len(active):])
-        for p, value in zip(active, imp):
-            importances[p].append(float(value))
-            hits[p] += int(value > best_shadow)
-            runs = len(importances[p])
-            if _binom_tail_ge(hits[p], runs) < adjusted:
+        pending = min(runs_to_decision(hits[p], done, adjusted) for p in active if decisions[p] == "Tentative")
+        runs = range(done, min(done + pending, max_runs))
+        task = shadow_importances([names[p] for p in active], runs, -(-trees // blocks), depth, seed)
+        found = rows.select("_y", *[names[p] for p in active]).mapInArrow(task, "run long, at long, importance double")
+        # Sums of fractions depend on their order in the last digits.
+        found = found.groupBy("run", "at").agg(F.round(F.sum("importance"), 9).alias("importance")).orderBy("run", "at").toPandas()
+        for imp in found["importance"].to_numpy().reshape(len(runs), -1):
+            imp = imp / (imp.sum() or 1)
+            best_shadow = max(imp[len(active):])
+            for p, value in zip(active, imp):
+                importances[p].append(float(value))
+                hits[p] += int(value > best_shadow)
+        done = runs.stop
+        for p in active:
+            if _binom_tail_ge(hits[p], done) < adjusted:
                 decisions[p] = "Confirmed"
-            elif _binom_tail_ge(runs - hits[p], runs) < adjusted:
+            elif _binom_tail_ge(done - hits[p], done) < adjusted:
                 decisions[p] = "Rejected"
     out = []
     for p in predictors:

@@ -134,6 +134,17 @@ def test_boruta_confirms_a_planted_signal(spark):
     assert (best.predictor, best.score) == ("x1", 1.0)
 
 
+def test_boruta_compares_predictors_on_several_blocks_of_rows(spark, monkeypatch):
+    from panelframe.operators import forests
+
+    monkeypatch.setattr(forests, "BLOCK_ROWS", 150)
+    rows = [(i, float(i % 2), float(i % 2) if i % 5 else None, float(i * 7919 % 101)) for i in range(600)]
+    df = spark.createDataFrame(rows, "ID long, y double, `near.y` double, noise double")
+    out, again = ([tuple(r) for r in forests.boruta(d, "y", ["near.y", "noise"], "ID", max_runs=30, trees=6, depth=3).collect()] for d in (df, df.repartition(3)))
+    assert out == again
+    assert {r[1]: r[-1] for r in out}["near.y"] == "Confirmed" and {r[1]: r[-1] for r in out}["noise"] != "Confirmed"
+
+
 def test_header_map_decodes_slots_and_days(spark, small_dir):
     from panelframe.plans.export import run_export_header_map
 
