@@ -1,20 +1,20 @@
 """Random-forest imputation and Boruta-style feature relevance on MLlib.
 
-The forests are MLlib's distributed ``RandomForestRegressor`` (trees grown
-over row partitions), so every fit scales with the rows; the driver only
-loops over columns, sweeps and runs and keeps small summaries.
+The trees of a forest are grown on blocks of rows in parallel, so every fit
+scales with the rows; the driver only loops over columns, sweeps and runs and
+keeps trees and small summaries.
 
 * ``impute_forest`` fills gaps column by column, repeatedly (chained
   equations in the manner of missForest, Stekhoven and Buehlmann 2012),
-  starting from column means; each sweep is checkpointed to cut lineage.
+  starting from column means.  The rows are written once: tasks fill their
+  gaps anew with the forests grown so far.
   Observed cells never change; an imputed cell takes the observed value of a row
   with nearly the same prediction (predictive mean matching, Little 1988).
 * ``boruta`` compares each predictor's importance with that of shuffled
   "shadow" copies of all predictors (Kursa and Rudnicki 2010), counting hits
-  over runs and deciding by a Bonferroni-adjusted binomial test.  MLlib gives
-  impurity importances (normalised to sum 1), not permutation Z-scores, and
-  all shadows of a run share one row permutation: a cyclic shift of the rows
-  by a seeded offset.
+  over runs and deciding by a Bonferroni-adjusted binomial test.  Importances
+  are those of impurity (normalised to sum 1), not permutation Z-scores, and
+  all shadows of a run share one row permutation within each block.
 """
 
 from __future__ import annotations
@@ -26,23 +26,22 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelframe.operators.reshape import q
-from panelframe.operators.trees import binned, grow_tree, matrix
+from panelframe.operators.trees import Tree, binned, grow_tree, matrix, predict
 from panelframe.session import cut_lineage
 
 #: Rows that one task sorts to find donors.
 DONOR_ROWS = 200_000
-#: Rows on which one task grows trees to compare predictors.
+#: Rows on which one task grows trees; a forest that predicts has no more blocks than trees.
 BLOCK_ROWS = 10_000
 
 
-def _forest(label: str, trees: int, depth: int, seed: int) -> RandomForestRegressor:
-    return RandomForestRegressor(featuresCol="_features", labelCol=label, predictionCol="_pred", numTrees=trees, maxDepth=depth, seed=seed, subsamplingRate=1.0)
+def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+    """``rows`` written in ``blocks`` random partitions, in the same order in every run."""
+    return cut_lineage(rows.withColumn("_dice", F.xxhash64(*map(q, rows.columns))).repartition(blocks, "_dice").sortWithinPartitions("_dice").drop("_dice"))
 
 
 def match_donors(rows: DataFrame, settled: DataFrame, value: str, missing: str, prediction: str, key: str, n: int, seed: int) -> DataFrame:
@@ -71,6 +70,65 @@ def match_donors(rows: DataFrame, settled: DataFrame, value: str, missing: str,
     return found.withColumn(value, F.when(F.col(missing), nearest).otherwise(F.col(value))).drop("_near", "_range", "_below", "_above")
 
 
+#: A column, the columns that predict it, and its forest.
+Model = tuple[int, list[int], list[Tree]]
+
+
+def fill_gaps(x: np.ndarray, means: np.ndarray, models: Sequence[Model]) -> np.ndarray:
+    """``x`` with its gaps filled by the means, then by each model in turn."""
+    missing = np.isnan(x)
+    x = np.where(missing, means, x)
+    for column, others, forest in models:
+        gaps = missing[:, column]
+        x[gaps, column] = predict(forest, x[gaps][:, others])
+    return x
+
+
+def grow_forest(cols: Sequence[str], means: np.ndarray, models: Sequence[Model], column: int, others: list[int], trees: int, depth: int, seed: int):
+    """Task function: trees that predict ``column`` where it is known, once gaps are filled by ``models``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        data, block = matrix(batches, cols), TaskContext.get().partitionId()
+        known = ~np.isnan(data[:, column])
+        if not known.any():
+            return
+        bins, limits = binned(fill_gaps(data, means, models)[known][:, others])
+        dice = np.random.default_rng([seed, column, block])
+        for number in range(trees):
+            tree, _ = grow_tree(bins, limits, data[known, column], depth, dice)
+            yield pa.RecordBatch.from_pydict({"block": [block], "number": [number]} | {k: [v] for k, v in zip(("feature", "cut", "value"), tree, strict=True)})
+
+    return run
+
+
+def sweep_change(cols: Sequence[str], means: np.ndarray, before: Sequence[Model], after: Sequence[Model]):
+    """Task function: summed squares of what the models ``after`` change in the gaps filled by ``before``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = matrix([batch], cols)
+            yield pa.RecordBatch.from_pydict({"change": [float(np.nansum((fill_gaps(x, means, after) - fill_gaps(x, means, before)) ** 2))]})
+
+    return run
+
+
+def predicted_rows(cols: Sequence[str], means: np.ndarray, models: Sequence[Model], last: Sequence[Model]):
+    """Task function: rows with their gaps filled by ``models`` and then ``last``, and the latter's predictions for every row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = matrix([batch], cols)
+            missing, x, out = np.isnan(x), fill_gaps(x, means, models), {}
+            for column, others, forest in last:
+                prediction = predict(forest, x[:, others])
+                x[:, column] = np.where(missing[:, column], prediction, x[:, column])
+                out |= {f"_miss{column}": pa.array(missing[:, column]), f"_pred{column}": pa.array(prediction)}
+            filled = {c: pa.array(x[:, i], from_pandas=True) for i, c in enumerate(cols)}
+            yield pa.RecordBatch.from_pydict({"_key": batch["_key"]} | filled | out)
+
+    return run
+
+
 def impute_forest(
     df: DataFrame,
     cols: Sequence[str],
@@ -88,55 +146,45 @@ def impute_forest(
     Columns in ``exclude`` are filled but predict nothing; a column without any
     value stays empty."""
     names = list(cols)
-    # Work on positional names so any header (dots included) is safe in MLlib.
+    # Positional names, so any header (dots included) is safe.
     cols = [f"_c{i}" for i in range(len(names))]
-    base = df.select(q(key).alias("_key"), *[q(n).cast("double").alias(c) for n, c in zip(names, cols)])
-    for i, c in enumerate(cols):
-        base = base.withColumn(f"_miss{i}", F.col(c).isNull())
-    means = base.agg(*[F.avg(c).alias(c) for c in cols], F.count("*").alias("n")).first()
-    filled = [c for c in cols if means[c] is not None]
-    predictors = [c for c in filled if names[cols.index(c)] not in exclude]
-    current = cut_lineage(base.withColumns({c: F.coalesce(F.col(c), F.lit(means[c])) for c in filled}))
-    missing_counts = current.agg(*[F.count_if(F.col(f"_miss{i}")).alias(c) for i, c in enumerate(cols)]).first()
-    order = sorted([c for c in filled if missing_counts[c]], key=lambda c: missing_counts[c])
+    numbers = [q(n).cast("double") for n in names]
+    base = cut_lineage(df.select(q(key).alias("_key"), *[F.when(~F.isnan(v), v).alias(c) for v, c in zip(numbers, cols)]))
+    found = base.agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols], *[F.count(c).alias(f"n{c}") for c in cols]).first()
+    n, means = found["n"], np.array([np.nan if found[c] is None else found[c] for c in cols])
+    blocks = min(trees, n // BLOCK_ROWS + 1)
+    rows = in_blocks(base, blocks)
+    filled = [i for i, c in enumerate(cols) if found[c] is not None]
+    order = sorted([i for i in filled if found[f"n{cols[i]}"] < n], key=lambda i: n - found[f"n{cols[i]}"])
+    sweeps: list[list[Model]] = []
     previous_change = None
-    for sweep in range(max_iter):
-        before = current
-        for c in order:
-            i = cols.index(c)
-            others = [o for o in predictors if o != c]
+    for sweep in range(max_iter if order else 0):
+        before = [m for s in sweeps for m in s]
+        models: list[Model] = []
+        for i in order:
+            others = [o for o in filled if o != i and names[o] not in exclude]
+            forest: list[Tree] = [(np.array([-1]), np.array([np.inf]), means[[i]])]
             if others:
-                assembled = VectorAssembler(inputCols=others, outputCol="_features", handleInvalid="keep").transform(current.drop(f"_pred{i}"))
-                model = _forest(c, trees, depth, seed + sweep).setPredictionCol(f"_pred{i}").fit(assembled.where(~F.col(f"_miss{i}")))
-                current = model.transform(assembled).drop("_features")
-            else:
-                current = current.withColumn(f"_pred{i}", F.lit(means[c]))
-            current = current.withColumn(c, F.when(F.col(f"_miss{i}"), F.col(f"_pred{i}")).otherwise(F.col(c)))
-        current = cut_lineage(current)
+                task = grow_forest(cols, means, before + models, i, others, -(-trees // blocks), depth, seed + sweep)
+                grown = rows.mapInArrow(task, "block long, number long, feature array<long>, cut array<double>, value array<double>").collect()
+                forest = [tuple(map(np.array, t[2:])) for t in sorted(grown, key=lambda t: t[:2])]
+            models.append((i, others, forest))
         # Stop when the imputed values stop getting closer (missForest's rule).
-        change = 0.0
-        if order:
-            diffs = current.alias("n").join(before.alias("o"), "_key").agg(
-                *[F.sum(F.when(F.col(f"n._miss{cols.index(c)}"), (F.col(f"n.{c}") - F.col(f"o.{c}")) ** 2)).alias(c) for c in order]
-            ).first()
-            change = sum((diffs[c] or 0.0) for c in order)
+        change = rows.mapInArrow(sweep_change(cols, means, before, before + models), "change double").agg(F.sum("change")).first()[0]
         if previous_change is not None and change >= previous_change:
-            current = before
             break
         previous_change = change
+        sweeps.append(models)
+    earlier, last = [m for s in sweeps[:-1] for m in s], sweeps[-1] if sweeps else []
+    kind = base.schema["_key"].dataType.simpleString()
+    schema = ", ".join([f"_key {kind}", *[f"{c} double" for c in cols], *[f"_miss{i} boolean, _pred{i} double" for i, *_ in last]])
+    current = cut_lineage(rows.mapInArrow(predicted_rows(cols, means, earlier, last), schema))
     matched = current
-    if max_iter:
-        for c in order:
-            i = cols.index(c)
-            matched = match_donors(matched, current, c, f"_miss{i}", f"_pred{i}", "_key", means["n"], seed + i)
+    for i, *_ in last:
+        matched = match_donors(matched, current, cols[i], f"_miss{i}", f"_pred{i}", "_key", n, seed + i)
     return matched.select(F.col("_key").alias(key), *[F.col(c).alias(n) for c, n in zip(cols, names)])
 
 
-def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
-    """``rows`` written in ``blocks`` random partitions, in the same order in every run."""
-    return cut_lineage(rows.withColumn("_dice", F.xxhash64(*map(q, rows.columns))).repartition(blocks, "_dice").sortWithinPartitions("_dice").drop("_dice"))
-
-
 def _binom_tail_ge(k: int, n: int) -> float:
     """P(X >= k) for X ~ Binomial(n, 1/2)."""
     return sum(math.comb(n, i) for i in range(k, n + 1)) / 2.0**n
