@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -107,24 +110,61 @@ def next_intervention_risk(coded: DataFrame) -> DataFrame:
     return cross_fitted_risk(cut_lineage(course), "next_interv", levels, "pseudo_id").select("pseudo_id", "time_axis", "next_interv", "risk")
 
 
+def mixed_bits(x: np.ndarray) -> np.ndarray:
+    """Hash of unsigned 64-bit numbers, element-wise (the finaliser of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def tally_draws(draws: int):
+    """Task function: for each draw, how many children of a scale gave each (score, interv).
+
+    Batches hold a child's observations on one scale as counts of equal ones, and a hash of the child.
+    """
+    steps = mixed_bits(np.arange(1, draws + 1, dtype=np.uint64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for batch in batches:
+            kinds = batch["kinds"].flatten()
+            ends = np.cumsum(kinds.field("n").to_numpy())
+            last = np.cumsum(batch["kinds"].value_lengths().to_numpy()) - 1
+            starts = np.concatenate([[0], ends[last][:-1]])
+            size, child = (ends[last] - starts).astype(np.uint64), batch["child"].to_numpy().view(np.uint64)
+            scale = np.repeat(batch["scale"].to_numpy(), np.diff(last, prepend=-1))
+            cells = np.stack([scale, kinds.field("score").to_numpy(), kinds.field("interv").to_numpy()], axis=1)
+            cells, cell = np.unique(cells, axis=0, return_inverse=True)
+            found = np.empty((len(cells), draws), dtype=np.int64)
+            for i, step in enumerate(steps):
+                position = mixed_bits(child ^ step) % size
+                found[:, i] = np.bincount(cell[np.searchsorted(ends, starts + position.astype(np.int64), side="right")], minlength=len(cells))
+            for key, n in zip(map(tuple, cells.tolist()), found, strict=True):
+                totals[key] = totals.get(key, 0) + n
+        for (scale, score, interv), n in totals.items():
+            columns = {"scale": np.full(draws, scale), "draw": np.arange(1, draws + 1), "score": np.full(draws, score), "interv": np.full(draws, interv), "n": n}
+            yield pa.RecordBatch.from_pydict({k: v.astype(np.int64) for k, v in columns.items()})
+
+    return run
+
+
 def intervention_odds_resampled(coded: DataFrame, draws: int = 200, seed: int = 123) -> DataFrame:
     """How much a point of pain raises the log-odds of rescue opioid if every child counts equally.
 
     Each draw takes one observation per child.  A child's observations are kept as
     counts of equal (score, interv), at most two for each score, and a hashed
     position picks one, so frequently observed children cost no more than others.
+    Tasks return only the counts of each draw, not a row per child and draw.
     """
-    scores = F.inline(F.array(*[F.struct(F.lit(s).alias("scale"), F.col(s).alias("score")) for s in SCALES]))
+    scores = F.inline(F.array(*[F.struct(F.lit(i).alias("scale"), F.col(s).alias("score")) for i, s in enumerate(SCALES)]))
     seen = coded.where("pseudo_id is not null and interv in (0, 1)").select("pseudo_id", "interv", scores).where("score is not null")
     kinds = seen.groupBy("scale", "pseudo_id", "score", "interv").agg(F.count(F.lit(1)).alias("n"))
-    running = F.sum("n").over(Window.partitionBy("scale", "pseudo_id").orderBy("score", "interv"))
-    kind = F.struct(running.alias("upto"), "score", "interv")
-    children = kinds.select("scale", "pseudo_id", kind.alias("kind")).groupBy("scale", "pseudo_id").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
-    children = cut_lineage(children)
-    position = F.pmod(F.xxhash64(F.lit(seed), "draw", "scale", "pseudo_id"), F.element_at("kinds", -1)["upto"])
-    drawn = children.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws)))).withColumn("position", position)
-    drawn = drawn.select("scale", "draw", F.get(F.filter("kinds", lambda k: k["upto"] > F.col("position")), 0).alias("kind"))
-    tally = drawn.groupBy(F.struct("scale", "draw").alias("sample"), "kind.score", "kind.interv").agg(F.count(F.lit(1)).alias("n"))
+    # In a fixed order, so that the same position is the same observation in every run.
+    kinds = kinds.groupBy("scale", "pseudo_id").agg(F.sort_array(F.collect_list(F.struct("score", "interv", "n"))).alias("kinds"))
+    children = kinds.select("scale", F.xxhash64(F.lit(seed), "scale", "pseudo_id").alias("child"), "kinds")
+    tally = children.mapInArrow(tally_draws(draws), "scale long, draw long, score long, interv long, n long")
+    name = F.get(F.array(*map(F.lit, SCALES)), F.col("scale")).alias("scale")
+    tally = cut_lineage(tally.groupBy(F.struct(name, "draw").alias("sample"), "score", "interv").agg(F.sum("n").alias("n")).where("n > 0"))
     slopes = fit_logistic(tally, "interv", "score", "sample", weight="n").where("term = 'score'")
     # Sums of fractions depend on their order in the last digits.
     fits = slopes.groupBy("sample.scale").agg(
@@ -133,7 +173,9 @@ def intervention_odds_resampled(coded: DataFrame, draws: int = 200, seed: int =
         F.round(F.sqrt(F.avg(F.col("std_error") ** 2)), 9).alias("std_error"),
         F.round(F.stddev_samp("estimate"), 9).alias("draw_sd"),
     )
-    return children.groupBy("scale").agg(F.count(F.lit(1)).alias("children")).join(fits, "scale").select("scale", "children", "draws", "estimate", "std_error", "draw_sd")
+    # Any draw has one observation of every child.
+    sizes = tally.where("sample.draw = 1").groupBy("sample.scale").agg(F.sum("n").alias("children"))
+    return sizes.join(fits, "scale").select("scale", "children", "draws", "estimate", "std_error", "draw_sd")
 
 
 def run_next_intervention_risk(spark: SparkSession, data_dir: str) -> DataFrame:

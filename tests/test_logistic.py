@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelframe.operators.logistic import fit_logistic
@@ -92,3 +93,14 @@ def test_resampled_odds_give_every_child_the_same_weight(spark):
     slopes = [newton(*np.array([c[dice.integers(len(c))] for c in children.values()], dtype=float).T, np.ones(251))[0] for _ in range(60)]
     assert found[0].estimate == pytest.approx(np.mean(slopes), abs=5 * found[0].draw_sd / 60**0.5)
     assert found[0].draw_sd == pytest.approx(np.std(slopes), rel=0.4)
+
+
+def test_each_draw_counts_every_child_once_whatever_its_number_of_observations():
+    kinds = [[{"score": 1, "interv": 0, "n": 1}, {"score": 4, "interv": 1, "n": 3}], [{"score": 2, "interv": 0, "n": 10**9}]] * 50
+    batch = pa.RecordBatch.from_pydict({"scale": [0] * 100, "child": [c * 7**20 - 2**60 for c in range(100)], "kinds": kinds})
+    found = pa.Table.from_batches(outcomes.tally_draws(300)(iter([batch, batch.slice(0, 0)]))).to_pylist()
+    totals = {}
+    for r in found:
+        totals.setdefault(r["score"], []).append(r["n"])
+    assert totals[2] == [50] * 300 and [a + b for a, b in zip(totals[1], totals[4], strict=True)] == [50] * 300
+    assert np.mean(totals[4]) == pytest.approx(37.5, abs=1) and np.std(totals[4]) == pytest.approx((50 * 0.75 * 0.25) ** 0.5, rel=0.25)
