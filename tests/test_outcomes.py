@@ -115,3 +115,11 @@ def test_cutoffs(spark, observations):
         merit[cutoff] = hits + spared
     assert [c for c, r in kuss.items() if r.best] == [max(sorted(merit), key=merit.get)]
     assert [(r.cutoff, r.sensitivity, r.specificity, r.best, r.auc) for r in found if r.scale == "ppmd"] == [(7, None, 0.0, None, None)]
+
+
+def test_cleaning_of_workbooks_asks_for_methods_that_the_jvm_compiles(spark, small_dir):
+    from panelframe.plans.observations import load_coded
+
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    load_coded(spark, small_dir)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
