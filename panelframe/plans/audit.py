@@ -11,6 +11,19 @@ from panelframe.plans.observations import MEASURES, SHEET_CELLS, decode_cell, lo
 from panelframe.session import output_dir, read_table, write_and_reload
 
 
+def rows_of_files(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows`` without nearly all those whose ``source_file`` is not in ``files``; no row of these files is lost.
+
+    The names are kept as bits at hashed places, in at most 2**20 words of 64
+    bits.  So tasks get a table of bounded size, and only rows that pass need a
+    shuffle to be matched exactly.
+    """
+    place = F.xxhash64("source_file")
+    word, bit = F.shiftright(place, 44).alias("_word"), place.bitwiseAND(63).cast("int")
+    bits = files.select(word, F.expr("shiftleft(1L, cast(xxhash64(source_file) & 63 as int))").alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.withColumn("_word", word).join(F.broadcast(bits), "_word").where(F.getbit("_bits", bit) == 1).select(*rows.columns)
+
+
 def correction_log(sheets: DataFrame) -> DataFrame:
     """One row per cell that a new delivery of a workbook changed: the exact texts before and after.
 
@@ -26,7 +39,7 @@ def correction_log(sheets: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast(sheets.select(cells).schema[0].dataType)
     first = F.struct(F.when(F.col("before").isNotNull(), F.col("file_modified")).alias("delivery"), cells.alias("new"), nothing.alias("old"))
     second = F.struct(F.col("after").alias("delivery"), nothing.alias("new"), cells.alias("old"))
-    sides = sheets.join(again, ["source_file", "file_modified"]).select("source_file", "row_no", F.inline(F.array(first, second)))
+    sides = rows_of_files(sheets, again).join(again, ["source_file", "file_modified"]).select("source_file", "row_no", F.inline(F.array(first, second)))
     rows = sides.where("delivery is not null").groupBy("source_file", "delivery", "row_no").agg(F.max("new").alias("new"), F.max("old").alias("old"))
     changes = [F.struct(F.lit(c).alias("column_name"), F.col("old")[c].alias("old_value"), F.col("new")[c].alias("new_value")) for c in SHEET_CELLS]
     changed = F.filter(F.array(*changes), lambda x: ~x["old_value"].eqNullSafe(x["new_value"]))

@@ -31,6 +31,16 @@ def test_log_of_changed_cells(spark):
     assert found == {("a", 5, 2, "p1", "1", " 1"), ("a", 5, 2, "w", "", None), ("a", 5, 3, "faces", "2", None), ("a", 5, 4, "interv", None, "1"), ("a", 9, 4, "interv", "1", None)}
 
 
+def test_rows_of_other_files_are_dropped_before_matching(spark):
+    rows = spark.range(20_000).selectExpr("concat('file ', id % 5000) source_file", "id")
+    files = rows.where("id < 100").select("source_file")
+    kept = audit.rows_of_files(rows, files)
+    assert kept.columns == rows.columns
+    assert kept.join(files, "source_file").count() == 400
+    # The hashed places of some other files may be equal.
+    assert kept.count() < 420
+
+
 def test_replaying_the_log_gives_the_newest_delivery(spark, medium_dir):
     rows = spark.read.parquet(f"{medium_dir}/sheet_rows.parquet")
     log = audit.run_workbook_correction_log(spark, medium_dir)
