@@ -43,13 +43,13 @@ ORDERED_COLUMNS = ["pseudo_id", "real_id", "time", *MEASURES, "ppmd"]
 def decode_cell(c: Column) -> Column:
     """A measure cell: blank is 0, ``N`` is missing, other text is read as a
     number and truncated toward zero, anything unreadable is missing."""
-    # Nearly every cell is blank, N or one digit: those take cheap branches and
-    # only the rest go through the number pattern.
-    single_digit = (F.length(c) == 1) & (c >= F.lit("0")) & (c <= F.lit("9"))
+    # Nearly every cell is blank, N, one character or 10: those take cheap
+    # branches and only the rest go through the number pattern.
     return (
         F.when(c.isNull(), F.lit(0))
         .when(c == F.lit("N"), F.lit(None).cast("int"))
-        .when(single_digit, F.ascii(c) - F.lit(48))
+        .when(F.octet_length(c) == 1, c.try_cast("int"))
+        .when(c == F.lit("10"), F.lit(10))
         .otherwise(trunc_int(parse_number(c)))
     )
 
@@ -110,28 +110,30 @@ def _measure_total(cols) -> Column:
     return row_sum([q(c) for c in cols], "zero")
 
 
-def _coded_candidates(workbook: DataFrame, horizon: int, keep=()) -> DataFrame:
-    """Decoded, time-coded rows with signal, identifiers filled per file."""
-    decoded = workbook.select(
-        *[c for c in keep if c != "source_file"],
-        "source_file",
-        "row_no",
+def decode_sheet(sheets: DataFrame) -> DataFrame:
+    """Workbook rows with their file columns, identifiers and time code as text, and decoded measures."""
+    return sheets.select(
+        *[c for c in FILE_COLUMNS if c in sheets.columns],
         F.col("Pseudo").alias("pseudo_id"),
         F.col("reaI_ID").alias("real_id"),
         F.col("Time").alias("time_code"),
         *[decode_cell(q(c)).alias(c) for c in MEASURES],
     )
-    with_signal = decoded.where(_measure_total(MEASURES) > 0)
-    filled = fill_down_up(with_signal, ["source_file"], ["row_no"], ["pseudo_id", "real_id"])
+
+
+def _coded_candidates(decoded: DataFrame, horizon: int) -> DataFrame:
+    """Time-coded rows with signal, identifiers filled per file."""
     day, slot = parse_time_code(F.col("time_code"))
-    timed = filled.withColumns({"day": day, "time": slot}).withColumn("time_axis", F.col("day") * 3 + F.col("time"))
-    timed = timed.where(F.col("time_axis") <= horizon)
+    # The time code is read before the window: filters on it then cannot repeat that work.
+    with_signal = decoded.where(_measure_total(MEASURES) > 0).withColumns({"day": day, "time": slot})
+    filled = fill_down_up(with_signal, ["source_file"], ["row_no"], ["pseudo_id", "real_id"])
+    timed = filled.withColumn("time_axis", F.col("day") * 3 + F.col("time")).where(F.col("time_axis") <= horizon)
     capped = timed.withColumns({c: F.when(q(c) > 0, F.lit(1)).otherwise(q(c)) for c in PPMD_ITEMS})
     kept = capped.where(_measure_total(MEASURES) > 0)
-    return kept.select(*keep, "pseudo_id", "real_id", "day", "time", "time_axis", *MEASURES)
+    return kept.select("pseudo_id", "real_id", "day", "time", "time_axis", *MEASURES)
 
 
-def _scored(rows: DataFrame, keep=()) -> DataFrame:
+def _scored(rows: DataFrame) -> DataFrame:
     """Totals and weighted score, PPMD masked at the first time point, and
     implausible rows (treated at score 0, or without any score) removed."""
     ppmd = row_sum([q(c) for c in PPMD_ITEMS], "skip")
@@ -141,7 +143,7 @@ def _scored(rows: DataFrame, keep=()) -> DataFrame:
     masked = scored.withColumn("ppmd", F.when(F.col("time_axis") == 1, F.lit(None).cast("int")).otherwise(F.col("ppmd")))
     treated_without_score = F.coalesce((F.col("weighted_score") == 0) & (F.col("interv") == 1), F.lit(False))
     unscored = F.col("kuss").isNull() & F.col("faces").isNull() & F.col("ppmd").isNull()
-    return masked.where(~treated_without_score & ~unscored).select(*keep, *CODED_COLUMNS)
+    return masked.where(~treated_without_score & ~unscored).select(*CODED_COLUMNS)
 
 
 def observations_coded(workbook: DataFrame, horizon: int = 14) -> DataFrame:
@@ -150,15 +152,18 @@ def observations_coded(workbook: DataFrame, horizon: int = 14) -> DataFrame:
     each file, the time code is decoded and capped at ``horizon``, items are
     made 0/1, repeats are removed, then scores are added and implausible rows
     dropped."""
-    return _scored(_coded_candidates(workbook, horizon).distinct())
+    return _scored(_coded_candidates(decode_sheet(workbook), horizon).distinct())
 
 
-def coded_rows(workbook: DataFrame, horizon: int = 14, keep=()) -> DataFrame:
-    """``observations_coded`` before repeats are removed, with ``keep``
-    columns (such as ``source_file``) carried along.  Scoring and the row
-    filters are per-row, so ``coded_rows(w).distinct()`` over the coded
-    columns equals ``observations_coded(w)``."""
-    return _scored(_coded_candidates(workbook, horizon, keep), keep)
+def newest_coded_rows(sheets: DataFrame, horizon: int = 14, repeats: bool = False) -> DataFrame:
+    """``observations_coded(workbook_ingest(sheets))``, with the cells decoded
+    first: each is read once, and numbers are shuffled and sorted, not texts.
+
+    ``repeats`` leaves equal observations in.  Scoring and the row filters are
+    per-row, so that only saves work where repeats do not count.
+    """
+    rows = _coded_candidates(workbook_ingest(decode_sheet(sheets)), horizon)
+    return _scored(rows if repeats else rows.distinct())
 
 
 # --------------------------------------------------------------------------
@@ -408,7 +413,13 @@ def load_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_coded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return observations_coded(load_workbook(spark, data_dir))
+    tune_session(spark)
+    return newest_coded_rows(read_table(spark, data_dir, "sheet_rows"))
+
+
+def load_coded_with_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    tune_session(spark)
+    return newest_coded_rows(read_table(spark, data_dir, "sheet_rows"), repeats=True)
 
 
 def load_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,11 +468,11 @@ def run_interventions_by_time_axis(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_identifier_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     # Repeated rows change no distinct count, so they need not be removed.
-    return identifier_consistency(coded_rows(load_workbook(spark, data_dir)))
+    return identifier_consistency(load_coded_with_repeats(spark, data_dir))
 
 
 def run_approx_distinct_patients_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx_distinct_children_by_time(coded_rows(load_workbook(spark, data_dir)))
+    return approx_distinct_children_by_time(load_coded_with_repeats(spark, data_dir))
 
 
 def run_approx_score_quartiles_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
