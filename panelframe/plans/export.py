@@ -66,11 +66,11 @@ def export_ingest(export: DataFrame) -> DataFrame:
     """Latest export row per surgery ID, ID first, all export columns kept.
 
     A later export run corrects earlier ones, so the row with the greatest
-    ``exported_at`` (then ``nr``) wins.  The window is partitioned by ID;
-    Catalyst turns ``row_number() = 1`` into a per-partition group limit
-    before the shuffle, so only candidate rows move.
+    ``exported_at`` (then ``nr``) wins.  Rows are shuffled by ID before the
+    window: few are ever replaced, and a group limit ahead of the shuffle would
+    hold and sort a whole file split of wide rows in memory to find these.
     """
-    with_id = export.withColumn("ID", surgery_id(F.col("pseudonym"), F.col("datum")))
+    with_id = export.withColumn("ID", surgery_id(F.col("pseudonym"), F.col("datum"))).repartition("ID")
     latest = Window.partitionBy("ID").orderBy(F.col("exported_at").desc(), F.col("nr").desc())
     return (
         with_id.withColumn("_run_rank", F.row_number().over(latest))

@@ -43,6 +43,20 @@ def test_features_come_from_the_row_itself(spark, small_dir, table):
     assert "BroadcastExchange" not in plan and "Join" not in plan and "Aggregate" not in plan
 
 
+def test_export_rows_are_not_sorted_before_their_shuffle(spark, small_dir):
+    """Wide rows of a whole file split would have to fit in a task's memory."""
+    for job in (export.run_export_ingest, features.run_score_panel_filled):
+        before_shuffle = _plan(job(spark, small_dir)).split("Exchange hashpartitioning")[-1]
+        assert "Scan parquet" in before_shuffle
+        assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
+def test_workbook_cells_are_decoded_before_their_shuffle(spark, small_dir):
+    before_shuffle = _plan(observations.load_coded(spark, small_dir)).split("Exchange hashpartitioning")[-1]
+    assert "Scan parquet" in before_shuffle
+    assert "octet_length" in before_shuffle
+
+
 def test_workbook_cleaning_shuffles_once(spark, small_dir):
     plan = _plan(observations.load_ordered(spark, small_dir))
     assert _shuffles(plan) == 1
