@@ -15,7 +15,6 @@ from panelframe.functions.expressions import row_max, trunc_int
 from panelframe.operators.features import filled_down_up, flatten_arrays, flatten_levels, impute_mean, order_feature_columns, scale01
 from panelframe.operators.profile import prune_by_percent
 from panelframe.operators.reshape import explode_records, q
-from panelframe.operators.windows import fill_down_up
 from panelframe.session import cut_lineage
 from panelframe.plans.export import (
     BASELINE_COLUMNS,
@@ -84,12 +83,27 @@ def daily_features(ingest: DataFrame) -> DataFrame:
     return flat.selectExpr("ID", "day", "scale", *[f"try_cast(`{c}` AS INT) AS `{c}`" for c in ordered])
 
 
-def score_panel_filled(slots: DataFrame) -> DataFrame:
+def _filled(values: Column) -> Column:
+    """``values`` with every gap filled by the last value before it, or else by the first one after it.
+
+    A loop over the array: with one expression per item, a reader of single items would repeat them all.
+    """
+    return F.transform(values, lambda _, i: F.coalesce(F.try_element_at(F.array_compact(F.slice(values, 1, i + 1)), F.lit(-1)), F.get(F.array_compact(values), F.lit(0))))
+
+
+def score_panel_filled(ingest: DataFrame) -> DataFrame:
     """Scores filled within each child in (day, time) order, with a 0/1
-    rescue-opioid flag per slot (missing dose -> 0)."""
-    filled = fill_down_up(slots, ["ID"], ["day", "time"], ["ppmd", "kuss", "faces"])
-    dipi = F.coalesce(_cap_positive(F.col("Dipi")), F.lit(0))
-    return filled.select("ID", "day", "time", "scale", "ppmd", "kuss", "faces", dipi.alias("Dipi"))
+    rescue-opioid flag per slot (missing dose -> 0).
+
+    The gaps are filled while the slots are still arrays of one row, so the
+    panel, with a row per slot, is never sorted.
+    """
+    slots, scores = slot_records(ingest), ["ppmd", "kuss", "faces"]
+    dose = F.array(*[F.coalesce(_cap_positive(s["Dipi"]), F.lit(0)) for s in slots])
+    rows = ingest.select("ID", assigned_scale(ingest).alias("scale"), *[_doubles([s[v] for s in slots]).alias(v) for v in scores], dose.alias("Dipi"))
+    rows = rows.withColumns({v: _filled(F.col(v)) for v in scores})
+    records = [{"day": s["day"], "time": s["time"], **{v: F.get(v, F.lit(i)) for v in [*scores, "Dipi"]}} for i, s in enumerate(slots)]
+    return explode_records(rows, ["ID", "scale"], records).select("ID", "day", "time", "scale", *scores, "Dipi")
 
 
 def exposure_flatten(exposures: DataFrame, days=STUDY_DAYS) -> DataFrame:
@@ -190,7 +204,7 @@ def run_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_score_panel_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_panel_filled(slot_panel(load_ingest(spark, data_dir)))
+    return score_panel_filled(load_ingest(spark, data_dir))
 
 
 def run_daily_exposure_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,6 +51,12 @@ def test_export_rows_are_not_sorted_before_their_shuffle(spark, small_dir):
         assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
 
 
+def test_filled_panel_is_not_sorted(spark, small_dir):
+    """The only sort is that of the export rows: a panel has twelve rows for each of them."""
+    plan = _plan(features.run_score_panel_filled(spark, small_dir))
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+
+
 def test_workbook_cells_are_decoded_before_their_shuffle(spark, small_dir):
     before_shuffle = _plan(observations.load_coded(spark, small_dir)).split("Exchange hashpartitioning")[-1]
     assert "Scan parquet" in before_shuffle
