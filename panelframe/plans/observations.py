@@ -69,7 +69,7 @@ def workbook_ingest(sheets: DataFrame) -> DataFrame:
     # One window per workbook, newest delivery first, rows in order: the
     # newest time is the frame's first value and a repeated load of a row
     # directly follows its first copy.  One shuffle by source_file, one sort.
-    w = Window.partitionBy("source_file").orderBy(F.col("file_modified").desc(), F.col("row_no"))
+    w = Window.partitionBy("source_file").orderBy(F.col("file_modified").desc(), F.col("row_no").asc_nulls_last())
     marked = sheets.withColumns(
         {
             "_newest": F.first("file_modified").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
@@ -126,7 +126,10 @@ def _coded_candidates(decoded: DataFrame, horizon: int) -> DataFrame:
     day, slot = parse_time_code(F.col("time_code"))
     # The time code is read before the window: filters on it then cannot repeat that work.
     with_signal = decoded.where(_measure_total(MEASURES) > 0).withColumns({"day": day, "time": slot})
-    filled = fill_down_up(with_signal, ["source_file"], ["row_no"], ["pseudo_id", "real_id"])
+    # One delivery is left of each file. Named first, its time gives the order that the choice
+    # of the newest delivery left the rows in, so they are not sorted again.
+    order = [F.desc("file_modified")] if "file_modified" in decoded.columns else []
+    filled = fill_down_up(with_signal, ["source_file"], [*order, "row_no"], ["pseudo_id", "real_id"])
     timed = filled.withColumn("time_axis", F.col("day") * 3 + F.col("time")).where(F.col("time_axis") <= horizon)
     capped = timed.withColumns({c: F.when(q(c) > 0, F.lit(1)).otherwise(q(c)) for c in PPMD_ITEMS})
     kept = capped.where(_measure_total(MEASURES) > 0)

@@ -63,6 +63,11 @@ def test_workbook_cells_are_decoded_before_their_shuffle(spark, small_dir):
     assert "octet_length" in before_shuffle
 
 
+def test_workbook_rows_are_sorted_once(spark, small_dir):
+    """Filling identifiers needs the order that the choice of the newest delivery left."""
+    assert len(re.findall(r"\bSort \[", _plan(observations.load_coded(spark, small_dir)))) == 1
+
+
 def test_workbook_cleaning_shuffles_once(spark, small_dir):
     plan = _plan(observations.load_ordered(spark, small_dir))
     assert _shuffles(plan) == 1
