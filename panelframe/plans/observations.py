@@ -282,21 +282,25 @@ def contrast_summary(coded: DataFrame) -> DataFrame:
     extremes and the truncated exact median of the scale under each condition.
 
     One grouped aggregate per (scale, child) holds both conditions, so the
-    "both conditions" test needs no join; ``percentile`` keeps a value->count
-    map per group, which stays small even for a child with very many rows.
+    "both conditions" test needs no join.  Equal values are counted first, so a
+    child has few rows however often it was observed.  These are brought together
+    before the medians: otherwise nearly every row would be shuffled as a median's state.
     """
     long = _scale_long(coded.where(F.col("pseudo_id").isNotNull() & F.col("interv").isin(0, 1)), extra=["pseudo_id", "interv"])
     long = long.where(F.col("value").isNotNull())
+    counts = long.groupBy("scale", "pseudo_id", "value").agg(*[F.count_if(F.col("interv") == i).alias(f"n{i}") for i in (0, 1)])
     stats = []
     for i in (0, 1):
-        v = F.when(F.col("interv") == i, F.col("value"))
+        n = F.col(f"n{i}")
+        v = F.when(n > 0, F.col("value"))
         stats += [
-            F.count(v).alias(f"n{i}"),
+            F.sum(n).alias(f"n{i}"),
             F.min(v).alias(f"min{i}"),
-            trunc_int(F.median(v)).alias(f"med{i}"),
+            trunc_int(F.percentile(v, 0.5, n)).alias(f"med{i}"),
             F.max(v).alias(f"max{i}"),
         ]
-    return long.groupBy("scale", "pseudo_id").agg(*stats).where((F.col("n0") > 0) & (F.col("n1") > 0))
+    children = counts.repartition("scale", "pseudo_id").groupBy("scale", "pseudo_id")
+    return children.agg(*stats).where((F.col("n0") > 0) & (F.col("n1") > 0))
 
 
 def intervention_contrast(coded: DataFrame) -> DataFrame:

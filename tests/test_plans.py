@@ -68,6 +68,12 @@ def test_workbook_rows_are_sorted_once(spark, small_dir):
     assert len(re.findall(r"\bSort \[", _plan(observations.load_coded(spark, small_dir)))) == 1
 
 
+def test_medians_are_not_shuffled_unfinished(spark, small_dir):
+    plan = _plan(observations.run_intervention_contrast(spark, small_dir))
+    assert "partial_percentile" in plan
+    assert "Exchange" not in plan.split("partial_percentile")[0]
+
+
 def test_workbook_cleaning_shuffles_once(spark, small_dir):
     plan = _plan(observations.load_ordered(spark, small_dir))
     assert _shuffles(plan) == 1
