@@ -466,7 +466,8 @@ def run_contrast_difference_quartiles(spark: SparkSession, data_dir: str) -> Dat
 
 
 def run_observation_sample_per_patient(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sample_per_child(load_coded(spark, data_dir))
+    # Repeated rows draw the same number, so they change neither the winner nor its odds.
+    return sample_per_child(load_coded_with_repeats(spark, data_dir))
 
 
 def run_interventions_by_time_axis(spark: SparkSession, data_dir: str) -> DataFrame:

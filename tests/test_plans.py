@@ -74,6 +74,12 @@ def test_medians_are_not_shuffled_unfinished(spark, small_dir):
     assert "Exchange" not in plan.split("partial_percentile")[0]
 
 
+def test_repeats_stay_where_they_do_not_count(spark, small_dir):
+    """Removing them would be an aggregate that computes nothing."""
+    assert "functions=[]," not in _plan(observations.run_observation_sample_per_patient(spark, small_dir))
+    assert "functions=[]," in _plan(observations.run_intervention_contrast(spark, small_dir))
+
+
 def test_workbook_cleaning_shuffles_once(spark, small_dir):
     plan = _plan(observations.load_ordered(spark, small_dir))
     assert _shuffles(plan) == 1
